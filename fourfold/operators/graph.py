@@ -359,11 +359,11 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     for _ in range(max_iter):
         pushed = (und.join(labels.select(F.col("id").alias("a"), "component"), "a")
                   .select(F.col("b").alias("id"), "component"))
-        stepped = labels.union(pushed).groupBy("id").agg(F.min("component").alias("component"))
-        jumped = (stepped.alias("x")
-                  .join(stepped.alias("y"), F.col("x.component") == F.col("y.id"))
-                  .select(F.col("x.id").alias("id"),
-                          F.least(F.col("x.component"), F.col("y.component")).alias("component")))
+        stepped = _materialize(labels.union(pushed).groupBy("id")
+                               .agg(F.min("component").alias("component")))
+        lookup = stepped.select(F.col("id").alias("component"), F.col("component").alias("_via"))
+        jumped = (stepped.join(lookup, "component")
+                  .select("id", F.least(F.col("component"), F.col("_via")).alias("component")))
         new = _materialize(jumped)
         changed = (new.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())

@@ -63,7 +63,7 @@ def read_returns(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     parts = F.split(body, ",", -1)
     date_txt = F.get(parts, 0)
     value_txt = F.get(parts, 1)
-    trade_date = F.try_to_date(date_txt, F.lit("yyyy-MM-dd"))
+    trade_date = F.try_to_date(date_txt, "yyyy-MM-dd")
     value = value_txt.try_cast("double")
     ok = (F.size(parts) == 2) & trade_date.isNotNull() & value.isNotNull()
     checked = F.when(ok, F.lit(True)).otherwise(
