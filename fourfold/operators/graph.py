@@ -301,6 +301,36 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+CHECKPOINT_EVERY = 4
+
+
+class _Rounds:
+    """Keeps the state of an iterative job: each round's result is persisted
+    (memory, spilling to disk) and every ``CHECKPOINT_EVERY`` rounds written
+    to the checkpoint folder, so a lost executor recomputes at most a few
+    rounds and the plan never grows with the number of rounds."""
+
+    def __init__(self) -> None:
+        self.round = 0
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+        self.round += 1
+        if self.round % CHECKPOINT_EVERY == 0:
+            out = _materialize(df)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.held.append(out)
+        if len(self.held) > 3:
+            self.held.pop(0).unpersist()
+        return out
+
+    def release(self) -> None:
+        for df in self.held[:-1]:
+            df.unpersist()
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_iter: int = 200) -> DataFrame:
     """PageRank over distinct non-loop edges; dangling users spread their rank
@@ -326,11 +356,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
                                  F.col("_has_out").isNull().alias("dangling")))
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
+    rounds = _Rounds()
     for _ in range(max_iter):
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("_c")))
-        new = _materialize(
+        new = rounds.keep(
             ranks.join(contrib, "id", "left")
             .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0))
                                                           + F.lit(dangling / n))).alias("rank"),
@@ -341,6 +372,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         ranks, dangling = new.drop("_old"), stats["d"]
         if stats["delta"] < tol:
             break
+    rounds.release()
     return ranks.select("id", "rank")
 
 
@@ -356,20 +388,22 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     und = _materialize(e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                        .union(e.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
     labels = _materialize(graph_vertices(edges).select("id", F.col("id").alias("component")))
+    rounds = _Rounds()
     for _ in range(max_iter):
         pushed = (und.join(labels.select(F.col("id").alias("a"), "component"), "a")
                   .select(F.col("b").alias("id"), "component"))
-        stepped = _materialize(labels.union(pushed).groupBy("id")
-                               .agg(F.min("component").alias("component")))
+        stepped = rounds.keep(labels.union(pushed).groupBy("id")
+                              .agg(F.min("component").alias("component")))
         lookup = stepped.select(F.col("id").alias("component"), F.col("component").alias("_via"))
         jumped = (stepped.join(lookup, "component")
                   .select("id", F.least(F.col("component"), F.col("_via")).alias("component")))
-        new = _materialize(jumped)
+        new = rounds.keep(jumped)
         changed = (new.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         labels = new
         if changed == 0:
             break
+    rounds.release()
     return labels
 
 

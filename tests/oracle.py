@@ -66,8 +66,27 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+def _exact_kinds(df: pd.DataFrame) -> bool:
+    return all(pd.api.types.is_integer_dtype(t) or pd.api.types.is_bool_dtype(t) for t in df.dtypes)
+
+
+def _fast_equal(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """Multiset equality of integer-only frames, computed in DuckDB."""
+    con = duckdb.connect()
+    con.register("a", actual)
+    con.register("e", expected)
+    cols = ", ".join(f'"{c}"' for c in actual.columns)
+    only_a = con.execute(f"SELECT {cols} FROM a EXCEPT ALL SELECT {cols} FROM e").fetchall()
+    only_e = con.execute(f"SELECT {cols} FROM e EXCEPT ALL SELECT {cols} FROM a").fetchall()
+    assert not only_a and not only_e, f"only in actual: {only_a[:3]}, only in expected: {only_e[:3]}"
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
+    if len(actual) > 50_000 and _exact_kinds(actual) and _exact_kinds(expected):
+        _fast_equal(actual, expected)
+        return
     cols = list(actual.columns)
     a = sorted(_rows(actual, cols), key=_sort_key)
     e = sorted(_rows(expected, cols), key=_sort_key)
