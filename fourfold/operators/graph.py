@@ -10,9 +10,10 @@ Scale notes:
   so a user who is the target of a third of all rows still ends up as one
   pre-summed row per map task;
 * two-hop walks join the edge list with itself on the middle user.  A popular
-  middle user (huge in-degree, few out-edges) makes one skewed join key;
-  adaptive execution splits that partition and replicates the small matching
-  side, so no task holds the whole hot group;
+  middle user (huge in-degree, few out-edges) is a hot key: its incoming
+  edges are salted over several buckets and its outgoing edges copied to
+  each, so no task holds the whole hot group (other joins rely on adaptive
+  execution, which splits skewed partitions against the small side);
 * top-fraction cuts never run a huge ``limit`` in one task: the cut is placed
   on the small degree histogram and ties at the boundary degree are resolved
   by an exact distributed selection on ids (:func:`largest_ids`).
@@ -192,16 +193,23 @@ def in_neighbors(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("_by"), F.array().cast("array<bigint>")).alias("trusted_by")))
 
 
-def two_hop_walks(edges: DataFrame) -> DataFrame:
-    """Every walk ``src -> mid -> dst`` over distinct edges."""
+def two_hop_walks(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+    """Every walk ``src -> mid -> dst`` over distinct edges.
+
+    The join key is the middle user.  A user trusted by a large share of all
+    users is a hot key: its incoming edges are split over salt buckets (by
+    hash of ``src``) and its few outgoing edges copied to each bucket, see
+    :func:`fourfold.operators.skew.salted_join`.
+    """
+    from fourfold.operators.skew import salted_join
     e = distinct_edges(edges)
     first = e.select("src", F.col("dst").alias("mid"))
     second = e.select(F.col("src").alias("mid"), "dst")
-    return first.join(second, "mid").select("src", "mid", "dst")
+    return salted_join(first, second, "mid", "src", hot_threshold).select("src", "mid", "dst")
 
 
-def two_hop_pairs(edges: DataFrame) -> DataFrame:
-    return two_hop_walks(edges).select("src", "dst").distinct()
+def two_hop_pairs(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+    return two_hop_walks(edges, hot_threshold).select("src", "dst").distinct()
 
 
 def hop_distances(edges: DataFrame) -> DataFrame:
@@ -210,28 +218,28 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     return ones.union(twos).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
 
 
-def trust_candidates(edges: DataFrame) -> DataFrame:
+def trust_candidates(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
     """Pairs at directed distance exactly two (not self, not already trusted)."""
-    pairs = (two_hop_walks(edges).where(F.col("src") != F.col("dst"))
+    pairs = (two_hop_walks(edges, hot_threshold).where(F.col("src") != F.col("dst"))
              .select("src", "dst").distinct())
     return pairs.join(distinct_edges(edges), ["src", "dst"], "left_anti")
 
 
-def candidate_path_counts(edges: DataFrame) -> DataFrame:
+def candidate_path_counts(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
     """Distinct intermediaries per candidate pair.  Edges are distinct, so
     each walk has its own middle user and a row count is a distinct count."""
-    counts = (two_hop_walks(edges).where(F.col("src") != F.col("dst"))
+    counts = (two_hop_walks(edges, hot_threshold).where(F.col("src") != F.col("dst"))
               .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths")))
     return counts.join(distinct_edges(edges), ["src", "dst"], "left_anti")
 
 
-def recommend_trust(edges: DataFrame, k: int = 10) -> DataFrame:
+def recommend_trust(edges: DataFrame, k: int = 10, hot_threshold: int | None = None) -> DataFrame:
     """The ``k`` smallest candidate ids per user, ascending.
 
     The per-user limit is a ranked window; Spark inserts a partial group limit
     before the shuffle, so at most ``k`` rows per user and map task move."""
     w = Window.partitionBy("src").orderBy("dst")
-    kept = (trust_candidates(edges).withColumn("_r", F.row_number().over(w))
+    kept = (trust_candidates(edges, hot_threshold).withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") <= k))
     return (kept.groupBy(F.col("src").alias("id"))
             .agg(F.sort_array(F.collect_list("dst")).alias("recommended")))

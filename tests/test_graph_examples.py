@@ -50,17 +50,18 @@ def brute_candidates(pairs):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_candidates_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,hot", [(1, None), (2, 3), (3, 1)])
+def test_candidates_match_brute_force(spark, seed, hot):
     rnd = random.Random(seed)
     pairs = [(rnd.randint(1, 25), rnd.randint(1, 25)) for _ in range(120)]
     pairs += [(1, 1), (None, 3)]  # a self-loop and a row with a missing end
+    pairs += [(i, 99) for i in range(1, 26)] + [(99, 5), (99, 6)]  # a hub trusted by everyone
     e = edges_df(spark, pairs)
     expected = brute_candidates(pairs)
-    assert rows(graph.trust_candidates(e), "src", "dst") == sorted(expected)
-    got = {(r["src"], r["dst"]): r["n_paths"] for r in graph.candidate_path_counts(e).collect()}
+    assert rows(graph.trust_candidates(e, hot), "src", "dst") == sorted(expected)
+    got = {(r["src"], r["dst"]): r["n_paths"] for r in graph.candidate_path_counts(e, hot).collect()}
     assert got == {k: len(v) for k, v in expected.items()}
-    recs = {r["id"]: list(r["recommended"]) for r in graph.recommend_trust(e, 4).collect()}
+    recs = {r["id"]: list(r["recommended"]) for r in graph.recommend_trust(e, 4, hot).collect()}
     by_src = defaultdict(list)
     for a, c in sorted(expected):
         by_src[a].append(c)
