@@ -123,3 +123,11 @@ def test_landed_csv_round_trip(spark, scratch):
     write_feed_csv(df, f"{scratch}/watched")
     back = sorted((r["sku"], r["title"], r["price"]) for r in read_feed_csv(spark, f"{scratch}/watched").collect())
     assert back == sorted((r[2], r[3], r[4]) for r in rows)
+
+
+def test_monitor_pipeline_counts_equal_batch_counts(spark, scratch):
+    from fourfold.plans import listing as listing_plans
+    base = data_dir("sf0.01")
+    streamed = {r["band"]: r["n"] for r in listing_plans.listing_monitor_band_counts(spark, base, out=scratch).collect()}
+    batch = {r["band"]: r["n"] for r in listing_plans.listing_band_counts(spark, base).collect()}
+    assert streamed == batch and sum(batch.values()) > 0

@@ -75,3 +75,20 @@ def test_sku_table_upsert_ignores_replayed_files(spark, scratch):
     run(spark, monitor, watch, state)
     got = {r["sku"]: (r["title"], r["price"], r["n_records"], r["first_seen"]) for r in monitor.sku_table(spark).collect()}
     assert got == {"7": ("new title", 120.0, 2, T0), "8": ("other", 10.0, 1, T0)}
+
+
+def test_csv_monitor_resumes_from_checkpoint(spark, scratch):
+    from fourfold.streaming.csv_monitor import csv_band_totals, start_csv_band_monitor
+    watch, state = f"{scratch}/csv", f"{scratch}/csv-state"
+
+    def land_text(name, lines):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{watch}/{name}")
+
+    # Made-up feed lines: a quoted title with commas and quotes, a bad price.
+    land_text("a", ['1,"a, ""b"", c",100.00', "2,b,99.99"])
+    start_csv_band_monitor(spark, f"{watch}/*", state).awaitTermination()
+    assert {r["band"]: r["n"] for r in csv_band_totals(spark, state).collect()} == {"at_or_above": 1, "below": 1}
+    land_text("b", ["3,c,250", "4,d,oops"])
+    start_csv_band_monitor(spark, f"{watch}/*", state).awaitTermination()
+    start_csv_band_monitor(spark, f"{watch}/*", state).awaitTermination()
+    assert {r["band"]: r["n"] for r in csv_band_totals(spark, state).collect()} == {"at_or_above": 2, "below": 1}
