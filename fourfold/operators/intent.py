@@ -10,6 +10,7 @@ data is partitioned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -101,10 +102,28 @@ def as_text_features(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS) -> DataFr
     return df.select(*others, *[F.col(c).cast("string").alias(c) for c in tags])
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Lay training rows out in few, full partitions.  Every optimizer step
+    sums one dense gradient of ``num_features`` doubles per partition, so
+    hundreds of tiny partitions (a shuffle's default) multiply the cost of
+    each step; the partition count follows the row count, capped by the
+    cores available."""
+    n = df.count()
+    cap = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(math.ceil(n / rows_per_partition), cap)))
+
+
 def train_classifier(train: DataFrame, tags: Sequence[str] = TAG_COLUMNS,
                      num_features: int = NUM_FEATURES) -> PipelineModel:
     pipeline, _ = classifier_pipeline(tags, num_features)
-    return pipeline.fit(as_text_features(train, tags))
+    data = fit_layout(as_text_features(train, tags).select("label", *tags)).cache()
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id",),
@@ -147,7 +166,7 @@ def tune_classifier(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS, num_featur
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="f1"),
                         numFolds=folds, foldCol=FOLD_COL, parallelism=parallelism, seed=seed)
-    data = with_folds(as_text_features(df, tags).select("id", "label", *tags), folds, seed).cache()
+    data = fit_layout(with_folds(as_text_features(df, tags).select("id", "label", *tags), folds, seed)).cache()
     try:
         return cv.fit(data)
     finally:
