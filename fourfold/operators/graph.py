@@ -245,12 +245,15 @@ def recommend_trust(edges: DataFrame, k: int = 10, hot_threshold: int | None = N
             .agg(F.sort_array(F.collect_list("dst")).alias("recommended")))
 
 
-def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int = 10) -> DataFrame:
+def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int = 10,
+                                hot_threshold: int | None = None) -> DataFrame:
     """Per user, up to ``k`` distance-two candidates from the trusted set,
     most trusted first (in-degree desc, id desc)."""
+    from fourfold.operators.skew import salted_join
     trusted = top_trusted_fraction(edges, fraction).select(F.col("id").alias("dst"), "in_degree")
     w = Window.partitionBy("src").orderBy(F.desc("in_degree"), F.desc("dst"))
-    return (trust_candidates(edges).join(trusted, "dst")
+    # The most trusted users are candidates of very many users: split them.
+    return (salted_join(trust_candidates(edges, hot_threshold), trusted, "dst", "src", hot_threshold)
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select(F.col("src").alias("id"), "rank", F.col("dst").alias("recommended"), "in_degree"))
@@ -415,19 +418,22 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels
 
 
-def hop_distances_k(edges: DataFrame, k: int = 3) -> DataFrame:
+def hop_distances_k(edges: DataFrame, k: int = 3, hot_threshold: int | None = None) -> DataFrame:
     """Shortest directed distance for every pair within ``k`` steps.
 
     Breadth-first by frontier: the pairs first reached at step ``h`` are
     extended by one edge, and pairs already reached are removed with an
-    anti-join keyed by the pair.  Self pairs are never reported.
+    anti-join keyed by the pair.  Self pairs are never reported.  Each
+    expansion joins on the frontier's last user, with hot users split.
     """
+    from fourfold.operators.skew import salted_join
     e = distinct_edges(edges).where(F.col("src") != F.col("dst"))
     step = e.select(F.col("src").alias("mid"), F.col("dst").alias("_next"))
     reached = e.select("src", "dst", F.lit(1).alias("hops"))
     frontier = e
     for h in range(2, k + 1):
-        nxt = (frontier.select("src", F.col("dst").alias("mid")).join(step, "mid")
+        nxt = (salted_join(frontier.select("src", F.col("dst").alias("mid")), step, "mid", "src",
+                           hot_threshold)
                .select("src", F.col("_next").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct()
                .join(reached.select("src", "dst"), ["src", "dst"], "left_anti"))

@@ -126,9 +126,10 @@ def test_weak_components_match_union_find(spark):
     assert got == expected
 
 
-def test_hop_distances_k_matches_bfs(spark):
+@pytest.mark.parametrize("hot", [None, 2])
+def test_hop_distances_k_matches_bfs(spark, hot):
     rnd = random.Random(9)
-    pairs = [(rnd.randint(1, 30), rnd.randint(1, 30)) for _ in range(60)]
+    pairs = [(rnd.randint(1, 30), rnd.randint(1, 30)) for _ in range(60)] + [(i, 40) for i in range(1, 20)] + [(40, 3)]
     e = edges_df(spark, pairs)
     adj = defaultdict(set)
     for a, b in pairs:
@@ -142,7 +143,7 @@ def test_hop_distances_k_matches_bfs(spark):
             seen |= frontier
             for y in frontier:
                 expected[(s, y)] = h
-    got = {(r["src"], r["dst"]): r["hops"] for r in graph.hop_distances_k(e, 3).collect()}
+    got = {(r["src"], r["dst"]): r["hops"] for r in graph.hop_distances_k(e, 3, hot).collect()}
     assert got == expected
 
 
@@ -160,3 +161,12 @@ def test_approximate_counts_within_bounds(spark):
         lo = sum(1 for d in degrees if d < r["value"])
         hi = sum(1 for d in degrees if d <= r["value"])
         assert lo - 0.01 * n <= r["q"] * n <= hi + 0.01 * n
+
+
+def test_trusted_reviewers_same_with_every_key_split(spark):
+    rnd = random.Random(21)
+    pairs = [(rnd.randint(1, 30), rnd.randint(1, 30)) for _ in range(150)] + [(i, 50) for i in range(1, 30)]
+    e = edges_df(spark, pairs)
+    plain = rows(graph.recommend_trusted_reviewers(e, 0.2, 3), "id", "rank", "recommended", "in_degree")
+    split = rows(graph.recommend_trusted_reviewers(e, 0.2, 3, hot_threshold=1), "id", "rank", "recommended", "in_degree")
+    assert plain == split and plain
