@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted field (group: its content) or an unquoted one (group: its text).
-_QUOTED = r'"((?:[^"]|"")*)"'
+_QUOTED = r'"([^"]*(?:""[^"]*)*)"'
 _PLAIN = r'([^",][^,]*|)'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}$"
@@ -27,7 +27,7 @@ def strip_bom(line: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of fields: one more than the commas outside quoted fields."""
-    unquoted = F.regexp_replace(text, r'(^|,)"(?:[^"]|"")*"', "$1")
+    unquoted = F.regexp_replace(text, r'(^|,)"[^"]*(?:""[^"]*)*"', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -23,7 +23,9 @@ REASONS = ("empty", "field_count", "header", "no_sku", "bad_price", "valid")
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """Exact repeated rows once.  Equal ``(file_name, line_no)`` means an
-    exact copy, so the pair is the de-duplication key."""
+    exact copy, so the pair is the key.  Keeping ``line`` out of the key also
+    keeps the parsing filters above the shuffle, where the rows are spread
+    over all tasks (a filter on a grouping key would be pushed below it)."""
     return lines.dropDuplicates(list(LINE_KEY))
 
 

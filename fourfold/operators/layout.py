@@ -1,0 +1,19 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread an input stored in fewer splits than the session has cores
+    before CPU-heavy per-row work (regular expressions over whole pages).
+
+    A large input is read in many splits and is returned unchanged, so on a
+    cluster this adds no shuffle; a small table kept as one file would
+    otherwise parse every row in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
