@@ -342,7 +342,7 @@ class _Rounds:
             df.unpersist()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
              max_iter: int = 200) -> DataFrame:
     """PageRank over distinct non-loop edges; dangling users spread their rank
     evenly over all users, so ranks always sum to 1.

@@ -1,42 +1,40 @@
 """Keyed "latest version wins" upserts into a Parquet store.
 
 Plain Parquet has no MERGE, so the store is copy-on-write: every merge writes
-a new snapshot folder and then moves a one-line pointer to it.  Each stored
-row carries the set of version stamps seen for its key, so merging the same
-input again, or the same input split into any batches in any order, yields
-the same table.  Only the pointer write commits a merge; a failed run leaves
-the previous snapshot current.
+a new snapshot folder under a fresh name and then appends one row to the
+commit log naming it.  Nothing is ever replaced or deleted; a merge that
+fails before its commit row leaves the previous snapshot current.  Each
+stored row carries the set of version stamps seen for its key, so merging the
+same input again, or the same input split into any batches in any order,
+yields the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_current"
+COMMIT_SCHEMA = "snapshot string, seq long"
 
 
-def _read_pointer(spark: SparkSession, store: str) -> int | None:
+def _last_commit(spark: SparkSession, store: str) -> tuple[int, str] | None:
     try:
-        rows = spark.read.text(f"{store}/{POINTER}").collect()
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{store}/commits")
     except Exception:
         return None
-    return int(rows[0][0]) if rows else None
-
-
-def _write_pointer(spark: SparkSession, store: str, version: int) -> None:
-    (spark.createDataFrame([(str(version),)], "value string")
-     .coalesce(1).write.mode("overwrite").text(f"{store}/{POINTER}"))
+    row = log.orderBy(F.desc("seq")).limit(1).collect()
+    return (int(row[0]["seq"]), row[0]["snapshot"]) if row else None
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame | None:
     """The current snapshot of a store, or None when nothing was merged."""
-    version = _read_pointer(spark, store)
-    if version is None:
+    last = _last_commit(spark, store)
+    if last is None:
         return None
-    return spark.read.parquet(f"{store}/snapshot={version}")
+    return spark.read.parquet(f"{store}/snapshots/{last[1]}")
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, store: str, key: Sequence[str],
@@ -54,12 +52,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, store: str, key: Sequen
     incoming = (batch.groupBy(*key)
                 .agg(F.max_by(row, F.col(stamp)).alias("latest"),
                      F.array_sort(F.collect_set(stamp)).alias("versions")))
-    version = _read_pointer(spark, store)
-    if version is None:
+    last = _last_commit(spark, store)
+    if last is None:
         merged = incoming
-        next_version = 0
+        next_seq = 0
     else:
-        old = spark.read.parquet(f"{store}/snapshot={version}")
+        old = spark.read.parquet(f"{store}/snapshots/{last[1]}")
         old = old.select(*key, F.struct(*[F.col(c) for c in [stamp, *values]]).alias("latest"),
                          "versions")
         joined = old.alias("o").join(incoming.alias("n"), on=key, how="full_outer")
@@ -71,9 +69,13 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, store: str, key: Sequen
             F.when(pick_new, n_latest).otherwise(o_latest).alias("latest"),
             F.array_sort(F.array_union(F.coalesce(F.col("o.versions"), F.array()),
                                        F.coalesce(F.col("n.versions"), F.array()))).alias("versions"))
-        next_version = version + 1
+        next_seq = last[0] + 1
     out = merged.select(*key, *[F.col(f"latest.{c}").alias(c) for c in values],
                         F.col(f"latest.{stamp}").alias(stamp), "versions")
-    out.write.mode("overwrite").parquet(f"{store}/snapshot={next_version}")
-    _write_pointer(spark, store, next_version)
+    name = uuid.uuid4().hex
+    out.write.parquet(f"{store}/snapshots/{name}")
+    # The commit: a new row in its own folder; an existing folder for this
+    # sequence number means another merge committed first, and the write fails.
+    (spark.createDataFrame([(name,)], "snapshot string")
+     .coalesce(1).write.parquet(f"{store}/commits/seq={next_seq}"))
     return read_current(spark, store)

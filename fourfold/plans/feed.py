@@ -19,7 +19,7 @@ def parse_product_feed(spark: SparkSession, base: str, out: str | None = None) -
     quarantine table (file_name, line_no, reason, line) under ``out``."""
     out = out or work_dir(spark, "parse_product_feed")
     lines = product_feed(spark, base)
-    feed.quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feed.quarantine(lines).write.parquet(f"{out}/quarantine")
     return feed.valid_records(lines)
 
 

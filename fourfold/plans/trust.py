@@ -140,7 +140,7 @@ def trust_paid_reviewers_job(spark: SparkSession, base: str, out: str | None = N
     beside it."""
     out = out or work_dir(spark, "trust_paid_reviewers")
     edges = trust_edges(spark, base)
-    _skipped_rows(edges).write.mode("overwrite").option("header", True).csv(f"{out}/skipped")
+    _skipped_rows(edges).write.option("header", True).csv(f"{out}/skipped")
     top = graph.with_rank(graph.top_k(graph.in_degrees(edges), "in_degree", TOP_K), "in_degree")
     write_report(top.select("rank", "id", "in_degree"), f"{out}/report", ["rank"])
     return read_report(spark, f"{out}/report", "rank int, id bigint, in_degree bigint")

@@ -17,7 +17,7 @@ NULL_MARKER = "\u0000null\u0000"
 
 def write_feature_table(df: DataFrame, path: str) -> None:
     (df.select(*[F.col(c).cast("string") for c in df.columns])
-     .write.mode("overwrite").option("header", True)
+     .write.option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').csv(path))
 

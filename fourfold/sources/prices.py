@@ -42,10 +42,10 @@ def write_returns(returns: DataFrame, path: str, fmt: str = "parquet") -> None:
         line = F.concat(F.lit("("), F.date_format("trade_date", "yyyy-MM-dd"), F.lit(","),
                         F.col("daily_return").cast("string"), F.lit(")"))
         (writer_df.select(line.alias("value"), "symbol")
-         .write.mode("overwrite").partitionBy("symbol").text(path))
+         .write.partitionBy("symbol").text(path))
     else:
         (writer_df.select("trade_date", "daily_return", "symbol")
-         .write.mode("overwrite").partitionBy("symbol").parquet(path))
+         .write.partitionBy("symbol").parquet(path))
 
 
 def read_returns(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -78,7 +78,7 @@ def read_returns(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 def write_by_year(forecast: DataFrame, path: str) -> None:
     """Write each calendar year of a forecast to its own folder (any year)."""
     (forecast.withColumn("year", F.year("trade_date"))
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.partitionBy("year").parquet(path))
 
 
 def read_by_year(spark: SparkSession, path: str) -> DataFrame:

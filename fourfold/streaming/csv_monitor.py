@@ -4,8 +4,8 @@ CSV files, such as those landed by the listing extraction job.
 This is the plain Structured Streaming form of the monitor: the CSV source
 with a fixed three-column schema, a filter for valid records, and a stateful
 ``groupBy("band").count()`` whose state lives in the checkpoint, so a
-restarted query resumes where it stopped.  Totals are written to a durable
-Parquet table on every trigger that brought data.
+restarted query resumes where it stopped.  Each trigger that brought data
+adds its totals as a new write-once folder; readers take the newest.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fourfold.functions.csv_record import is_decimal
 from fourfold.operators.feed import band
+from fourfold.sources.commit import write_once
 from fourfold.sources.feed_files import FEED_SCHEMA
 
 
@@ -45,8 +46,8 @@ def start_csv_band_monitor(spark: SparkSession, watch_dir: str, state_dir: str,
               .agg(F.count(F.lit(1)).alias("n")))
     out = f"{state_dir}/totals"
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{out}/batch_id={batch_id}")
 
     return (counts.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -54,4 +55,6 @@ def start_csv_band_monitor(spark: SparkSession, watch_dir: str, state_dir: str,
 
 
 def csv_band_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema("band string, n long").parquet(f"{state_dir}/totals")
+    """Totals as of the newest batch."""
+    from fourfold.streaming.monitor import latest_per_batch
+    return latest_per_batch(spark, f"{state_dir}/totals", "band string, n long")

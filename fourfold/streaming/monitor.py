@@ -8,9 +8,9 @@ inside one file) are removed inside the batch without any cross-batch state.
 
 Every micro-batch goes through :class:`FeedMonitor.process`, which writes
 small per-batch partial results under ``<state>/<output>/batch_id=<n>``.
-Re-running a batch after a failure overwrites the same folder, and the
-stream's checkpoint records which files each batch took, so totals are
-exactly-once across restarts.  Totals are the sum of the partials: the
+A batch re-run after a failure keeps any output its earlier attempt
+completed (write-once folders), and the stream's checkpoint records which
+files each batch took, so totals are exactly-once across restarts.  Totals are the sum of the partials: the
 streaming form of a map-side combine.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fourfold.functions.numeric import utc_hour_start
 from fourfold.operators import feed
+from fourfold.sources.commit import write_once
 
 FEED_LINE_SCHEMA = ("file_name string, line_no int, line string, "
                     "crawled_at timestamp, landed_at timestamp")
@@ -61,7 +62,7 @@ class FeedMonitor:
         return f"{self.state_dir.rstrip('/')}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+        write_once(df, f"{self.path(name)}/batch_id={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -167,14 +168,26 @@ def approx_distinct_skus_query(spark: SparkSession, watch_dir: str, state_dir: s
                                rsd: float = 0.005, trigger: dict | None = None) -> StreamingQuery:
     """Streaming HyperLogLog++ estimate of distinct SKUs.  The sketch is
     Spark's own aggregation state (fixed size, kept in the checkpoint); each
-    trigger overwrites the one-row result table."""
+    trigger adds the current estimate as a new write-once row, read back by
+    :func:`latest_estimate`."""
     records = feed.classify_lines(read_feed_stream(spark, watch_dir)).where(F.col("reason") == "valid")
     estimate = records.agg(F.approx_count_distinct("sku", rsd).cast("long").alias("n_skus_est"))
     out = f"{state_dir}/estimate"
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{out}/batch_id={batch_id}")
 
     return (estimate.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def latest_per_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the newest batch in a ``batch_id=<n>`` folder set."""
+    parts = _read_partials(spark, path, f"{schema}, batch_id long")
+    last = parts.agg(F.max("batch_id")).first()[0]
+    return parts.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def latest_estimate(spark: SparkSession, state_dir: str) -> DataFrame:
+    return latest_per_batch(spark, f"{state_dir}/estimate", "n_skus_est long")

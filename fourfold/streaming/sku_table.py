@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourfold.sources.commit import is_complete, write_once
+
 SNAPSHOT_SCHEMA = ("sku string, title string, price double, landed_at timestamp, "
                    "first_seen timestamp, n_records long, "
                    "latest_key struct<landed_at:timestamp,file_name:string,line_no:int>")
@@ -34,7 +36,11 @@ def _last_commit(spark: SparkSession, store: str, before: int | None = None) ->
 
 def merge_batch(spark: SparkSession, records: DataFrame, store: str, batch_id: int) -> None:
     """Merge one micro-batch of valid records (``sku, title, price,
-    landed_at, file_name, line_no``) into the table."""
+    landed_at, file_name, line_no``) into the table.  A batch already
+    committed is left alone; a re-run after a crash keeps whatever parts its
+    earlier attempt completed (the merge is deterministic for a batch)."""
+    if is_complete(spark, f"{store}/commits/batch_id={batch_id}"):
+        return
     applied = _partials(spark, f"{store}/files", "file_name string, batch_id long")
     fresh = records.join(applied.where(F.col("batch_id") < batch_id).select("file_name"),
                          "file_name", "left_anti")
@@ -64,11 +70,9 @@ def merge_batch(spark: SparkSession, records: DataFrame, store: str, batch_id: i
             (F.coalesce(F.col("o.n_records"), F.lit(0)) + F.coalesce(F.col("n.n_records"), F.lit(0)))
             .alias("n_records"),
             pick("latest_key"))
-    merged.write.mode("overwrite").parquet(f"{store}/snapshot={batch_id}")
-    (records.select("file_name").distinct()
-     .write.mode("overwrite").parquet(f"{store}/files/batch_id={batch_id}"))
-    (spark.createDataFrame([(1,)], "n long")
-     .write.mode("overwrite").parquet(f"{store}/commits/batch_id={batch_id}"))
+    write_once(merged, f"{store}/snapshot={batch_id}")
+    write_once(records.select("file_name").distinct(), f"{store}/files/batch_id={batch_id}")
+    write_once(spark.createDataFrame([(1,)], "n long"), f"{store}/commits/batch_id={batch_id}")
 
 
 def read_table(spark: SparkSession, store: str) -> DataFrame:

@@ -66,3 +66,25 @@ def test_text_round_trip_and_bad_line(spark, scratch):
     spark.createDataFrame([("(2019-01-02,abc)",)], "value string").write.text(bad)
     with pytest.raises(Exception):
         prices.read_returns(spark, f"{scratch}/bad", "text").collect()
+
+
+def test_curated_upsert_is_idempotent_and_split_invariant(spark, scratch):
+    from fourfold.operators.upsert import upsert_latest
+    rows = [("A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 10.0, 5, dt.datetime(2020, 1, 1, 9)),
+            ("A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 10.0, 5, dt.datetime(2020, 1, 1, 9)),
+            ("A", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 12.0, 5, dt.datetime(2020, 1, 5, 9)),
+            ("B", dt.date(2020, 1, 2), 2.0, 2.0, 2.0, 0.0, 0, dt.datetime(2020, 1, 2, 9))]
+    schema = ("symbol string, trade_date date, open double, high double, low double, close double, "
+              "volume long, ingested_at timestamp")
+    key, values = series.KEY, series.QUOTE_VALUES
+    whole = spark.createDataFrame(rows, schema)
+    once = upsert_latest(spark, whole, f"{scratch}/once", key, "ingested_at", values)
+    twice = upsert_latest(spark, whole, f"{scratch}/once", key, "ingested_at", values)
+    # The later correction first, then the older delivery: the correction must stay.
+    upsert_latest(spark, spark.createDataFrame(rows[2:], schema), f"{scratch}/split", key, "ingested_at", values)
+    split = upsert_latest(spark, spark.createDataFrame(rows[:2], schema), f"{scratch}/split", key, "ingested_at", values)
+
+    def view(df):
+        return sorted((r["symbol"], r["close"], len(r["versions"])) for r in df.collect())
+
+    assert view(once) == view(twice) == view(split) == [("A", 12.0, 2), ("B", 0.0, 1)]
