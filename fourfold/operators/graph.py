@@ -286,7 +286,7 @@ def edge_validation_report(edges: DataFrame) -> DataFrame:
                         n_users.scalar().cast("long").alias("n_users"))
 
 
-def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_vertex_count(edges: DataFrame, rsd: float = 0.007) -> DataFrame:
     """HyperLogLog++ estimate of the user count (relative std. error ``rsd``)."""
     e = clean_edges(edges)
     ends = F.explode(F.array("src", "dst"))

@@ -165,7 +165,7 @@ def monitor_prices(spark: SparkSession, watch_dir: str, state_dir: str,
 
 
 def approx_distinct_skus_query(spark: SparkSession, watch_dir: str, state_dir: str,
-                               rsd: float = 0.005, trigger: dict | None = None) -> StreamingQuery:
+                               rsd: float = 0.007, trigger: dict | None = None) -> StreamingQuery:
     """Streaming HyperLogLog++ estimate of distinct SKUs.  The sketch is
     Spark's own aggregation state (fixed size, kept in the checkpoint); each
     trigger adds the current estimate as a new write-once row, read back by
