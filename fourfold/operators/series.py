@@ -193,3 +193,25 @@ def quote_validation_report(quotes: DataFrame) -> DataFrame:
                  F.sum("late").alias("n_late"),
                  F.min("trade_date").alias("first_date"),
                  F.max("trade_date").alias("last_date")))
+
+
+def quote_gap_report(quotes: DataFrame) -> DataFrame:
+    """Per symbol: market days between its first and last trade date, the
+    days it has, and the days it misses.
+
+    The market calendar is every date on which any symbol has a row.  It is
+    small (at most one row per calendar day), so numbering it with an
+    unpartitioned window is cheap, and a day count over a range becomes the
+    difference of two day numbers: two equi-joins instead of a range join.
+    """
+    calendar = (quotes.select("trade_date").distinct()
+                .withColumn("day_no", F.row_number().over(Window.orderBy("trade_date"))))
+    spans = (quotes.groupBy("symbol")
+             .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+                  F.count_distinct("trade_date").alias("n_days")))
+    first = calendar.select(F.col("trade_date").alias("first_date"), F.col("day_no").alias("_i0"))
+    last = calendar.select(F.col("trade_date").alias("last_date"), F.col("day_no").alias("_i1"))
+    market = (F.col("_i1") - F.col("_i0") + 1).cast("long")
+    return (spans.join(first, "first_date").join(last, "last_date")
+            .select("symbol", "first_date", "last_date", market.alias("market_days"), "n_days",
+                    (market - F.col("n_days")).alias("missing_days")))

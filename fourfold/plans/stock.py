@@ -83,6 +83,11 @@ def quote_validation_report(spark: SparkSession, base: str) -> DataFrame:
     return series.quote_validation_report(stock_quotes(spark, base))
 
 
+def quote_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Market days each symbol misses between its first and last date."""
+    return series.quote_gap_report(stock_quotes(spark, base))
+
+
 def stock_returns_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Settle deliveries, drop unusable closes, compute returns and store them
     partitioned by symbol.  Returns the stored series read back."""
@@ -261,3 +266,21 @@ def current_quotes(current: DataFrame) -> DataFrame:
     """Curated snapshot in report form: ``n_versions`` instead of the stamp set."""
     return current.select(*series.KEY, *series.QUOTE_VALUES, "ingested_at",
                           F.size("versions").cast("long").alias("n_versions"))
+
+QUOTE_GAP_REPORT_SQL = """
+WITH calendar AS (
+  SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no
+  FROM (SELECT DISTINCT trade_date FROM stock_quotes) d
+),
+spans AS (
+  SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
+         count(DISTINCT trade_date) AS n_days
+  FROM stock_quotes GROUP BY symbol
+)
+SELECT s.symbol, s.first_date, s.last_date,
+       (SELECT count(*) FROM calendar c WHERE c.trade_date BETWEEN s.first_date AND s.last_date) AS market_days,
+       s.n_days,
+       (SELECT count(*) FROM calendar c WHERE c.trade_date BETWEEN s.first_date AND s.last_date) - s.n_days
+         AS missing_days
+FROM spans s
+"""

@@ -19,6 +19,7 @@ CASES = [
     (stock.forecast_window_sweep, stock.FORECAST_WINDOW_SWEEP_SQL),
     (stock.yearly_return_stats, stock.YEARLY_RETURN_STATS_SQL),
     (stock.quote_validation_report, stock.QUOTE_VALIDATION_REPORT_SQL),
+    (stock.quote_gap_report, stock.QUOTE_GAP_REPORT_SQL),
     (stock.quotes_latest_upsert, stock.QUOTES_LATEST_UPSERT_SQL),
     (stock.stock_returns_job, stock.STOCK_RETURNS_JOB_SQL),
     (stock.stock_forecast_job, stock.STOCK_FORECAST_JOB_SQL),
