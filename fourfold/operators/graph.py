@@ -358,14 +358,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = _materialize(e.join(out, "src")
                             .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w")))
-    n = count_of(vertices)
+    flags = _materialize(vertices.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")),
+                                       "id", "left")
+                         .select("id", F.col("_has_out").isNull().alias("dangling")))
+    counts = flags.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), True)).alias("d")).first()
+    n = int(counts["n"])
     if n == 0:
         return vertices.select("id", F.lit(0.0).alias("rank"))
-    ranks = _materialize(vertices.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")),
-                                       "id", "left")
-                         .select("id", F.lit(1.0 / n).alias("rank"),
-                                 F.col("_has_out").isNull().alias("dangling")))
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()[0]
+    ranks = flags.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
+    dangling = counts["d"] / n
     base = (1.0 - damping) / n
     rounds = _Rounds()
     for _ in range(max_iter):
