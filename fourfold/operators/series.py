@@ -65,9 +65,10 @@ def daily_returns(prices: DataFrame) -> DataFrame:
 
 
 def sma_forecast(returns: DataFrame, n: int = 7) -> DataFrame:
-    """Forecast as the original program codes it: the previous ``n - 1``
+    """The six-over-seven forecast (for ``n = 7``): the previous ``n - 1``
     returns summed and divided by ``n``; rows 1 .. n-1 of a symbol give
-    nothing."""
+    nothing.  :func:`sma_forecast_standard` is the plain mean of the
+    previous ``n``."""
     w = _series_window()
     prev_sum = F.sum("daily_return").over(w.rowsBetween(-(n - 1), -1))
     return (returns

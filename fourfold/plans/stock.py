@@ -39,7 +39,7 @@ def daily_returns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sma_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Seven-row moving-average forecast as originally coded (six summed / 7)."""
+    """Seven-row moving-average forecast: the previous six returns summed, divided by seven."""
     return load_forecast(spark, base)
 
 
@@ -59,12 +59,12 @@ def forecast_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_error_by_year(spark: SparkSession, base: str) -> DataFrame:
-    """Forecast error of the coded moving average per symbol and year."""
+    """Forecast error of the six-over-seven moving average per symbol and year."""
     return series.forecast_error_by_year(load_forecast(spark, base))
 
 
 def forecast_direction_hit_rate(spark: SparkSession, base: str) -> DataFrame:
-    """How often the coded forecast has the sign of the actual move."""
+    """How often the six-over-seven forecast has the sign of the actual move."""
     return series.forecast_direction_hit_rate(load_forecast(spark, base))
 
 
@@ -98,7 +98,7 @@ def stock_returns_job(spark: SparkSession, base: str, out: str | None = None) ->
 
 def stock_forecast_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Read every stored part of the return series, forecast each day with the
-    coded seven-row moving average and write one folder per calendar year."""
+    six-over-seven moving average and write one folder per calendar year."""
     root = out or work_dir(spark, "stock_forecast")
     returns = stock_returns_job(spark, base, f"{root}/returns")
     forecast = series.sma_forecast(returns, FORECAST_WINDOW)
