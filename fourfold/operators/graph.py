@@ -174,8 +174,14 @@ def trusted_out_degrees(edges: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def hot_list(edges: DataFrame, trust: float = 0.03, activity: float = 0.05) -> DataFrame:
-    """The most active ``activity`` share of trusted users with out-edges."""
-    active = trusted_out_degrees(edges, top_trusted_fraction(edges, trust))
+    """The most active ``activity`` share of trusted users with out-edges.
+
+    The trusted set and their out-degrees (both a few percent of the users)
+    are materialized once, so counting them and cutting them do not re-run
+    the degree aggregations over the whole edge list.
+    """
+    trusted = _materialize(top_trusted_fraction(edges, trust))
+    active = _materialize(trusted_out_degrees(edges, trusted))
     return top_fraction(active, "out_degree", count_of(active), activity)
 
 
