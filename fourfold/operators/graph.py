@@ -448,3 +448,26 @@ def hop_distances_k(edges: DataFrame, k: int = 3, hot_threshold: int | None = No
         reached = reached.unionByName(nxt.select("src", "dst", F.lit(h).alias("hops")))
         frontier = nxt
     return reached
+
+
+def hub_report(edges: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """Users who are the target of at least ``min_share`` of all (non-null)
+    edge rows: their in- and out-degree (rows), share of rows, and the
+    two-hop walks they route (distinct in-neighbours x distinct
+    out-neighbours), which sizes the skew of every join on the middle user.
+    The hub list is small by construction (at most ``1 / min_share`` users),
+    so the joins that add the other figures are cheap."""
+    e = clean_edges(edges)
+    total = count_of(e)
+    ind = in_degrees(edges)
+    hubs = ind.where(F.col("in_degree") >= F.lit(min_share * total))
+    de = distinct_edges(edges)
+    fan_in = de.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_in"))
+    fan_out = de.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
+    return (hubs.join(out_degrees(edges), "id", "left")
+            .join(fan_in, "id", "left").join(fan_out, "id", "left")
+            .select("id", "in_degree",
+                    F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree"),
+                    (F.col("in_degree") / F.lit(float(total))).alias("in_share"),
+                    (F.coalesce(F.col("_in"), F.lit(0)) * F.coalesce(F.col("_out"), F.lit(0)))
+                    .cast("long").alias("walks_through")))

@@ -129,6 +129,12 @@ def hop_distances_k(spark: SparkSession, base: str) -> DataFrame:
     return graph.hop_distances_k(trust_edges(spark, base), 3)
 
 
+def trust_hub_report(spark: SparkSession, base: str) -> DataFrame:
+    """Users targeted by at least 0.2% of all trust rows, with the two-hop
+    walks they route: the skew every middle-user join has to split."""
+    return graph.hub_report(trust_edges(spark, base), 0.002)
+
+
 def _skipped_rows(edges: DataFrame) -> DataFrame:
     return edges.agg(F.count(F.when(F.col("src").isNull() | F.col("dst").isNull(), True))
                      .alias("n_skipped"))
@@ -262,3 +268,16 @@ p3 AS (SELECT DISTINCT a.src, c.dst FROM e a JOIN e b ON a.dst = b.src JOIN e c
 allp AS (SELECT src, dst, 1 AS h FROM p1 UNION ALL SELECT src, dst, 2 FROM p2 UNION ALL SELECT src, dst, 3 FROM p3)
 SELECT src, dst, CAST(min(h) AS INTEGER) AS hops FROM allp WHERE src <> dst GROUP BY src, dst
 """
+TRUST_HUB_REPORT_SQL = "WITH" + EDGES_CTE + """,
+total AS (SELECT count(*) AS n FROM edges),
+fan_in AS (SELECT dst AS id, count(*) AS c FROM de GROUP BY dst),
+fan_out AS (SELECT src AS id, count(*) AS c FROM de GROUP BY src)
+SELECT i.id, i.in_degree, coalesce(o.out_degree, 0) AS out_degree,
+       i.in_degree / (SELECT n FROM total) AS in_share,
+       coalesce(fi.c, 0) * coalesce(fo.c, 0) AS walks_through
+FROM ind i
+LEFT JOIN outd o ON o.id = i.id
+LEFT JOIN fan_in fi ON fi.id = i.id
+LEFT JOIN fan_out fo ON fo.id = i.id
+WHERE i.in_degree >= 0.002 * (SELECT n FROM total)
+"""

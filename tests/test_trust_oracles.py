@@ -32,6 +32,7 @@ CASES = [
     (trust.trust_hot_list_job, trust.TRUST_HOT_LIST_JOB_SQL),
     (trust.trust_recommend_job, trust.TRUST_RECOMMEND_JOB_SQL),
     (trust.hop_distances_k, trust.HOP_DISTANCES_K_SQL),
+    (trust.trust_hub_report, trust.TRUST_HUB_REPORT_SQL),
 ]
 
 
