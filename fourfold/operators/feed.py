@@ -110,3 +110,15 @@ def approx_price_quantiles(records: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: in
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("price"))
     return (agg.select(F.explode(pairs).alias("p"), "n_records")
             .select(F.col("p.q").alias("q"), F.col("p.price").alias("price"), "n_records"))
+
+
+def landing_latency(records: DataFrame) -> DataFrame:
+    """Per landed file: how long its valid records waited between crawl and
+    landing, in seconds (records without a crawl time are left out)."""
+    delay = (F.unix_micros("landed_at") - F.unix_micros("crawled_at")) / F.lit(1_000_000.0)
+    return (records.where(F.col("crawled_at").isNotNull())
+            .groupBy("file_name", "landed_at")
+            .agg(F.count(F.lit(1)).alias("n_records"),
+                 F.min(delay).alias("min_delay_s"),
+                 F.avg(delay).alias("mean_delay_s"),
+                 F.max(delay).alias("max_delay_s")))

@@ -39,6 +39,11 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_price_quantiles(feed.valid_records(product_feed(spark, base)))
 
 
+def feed_landing_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Crawl-to-landing delay of the valid records of each landed file."""
+    return feed.landing_latency(feed.valid_records(product_feed(spark, base), extra=("crawled_at",)))
+
+
 def band_counts(spark: SparkSession, base: str) -> DataFrame:
     """Batch band totals over the whole feed (what the monitor converges to)."""
     return feed.band_counts(feed.valid_records(product_feed(spark, base)))
@@ -103,3 +108,10 @@ SELECT sku, count(*) AS n_records, count(DISTINCT price) AS n_prices,
 FROM records GROUP BY sku
 """
 BAND_COUNTS_SQL = "WITH" + FEED_RECORDS_CTE + "SELECT band, count(*) AS n FROM banded GROUP BY band"
+FEED_LANDING_LATENCY_SQL = "WITH" + FEED_RECORDS_CTE + """
+SELECT file_name, landed_at, count(*) AS n_records,
+       min((epoch_us(landed_at) - epoch_us(crawled_at)) / 1e6) AS min_delay_s,
+       avg((epoch_us(landed_at) - epoch_us(crawled_at)) / 1e6) AS mean_delay_s,
+       max((epoch_us(landed_at) - epoch_us(crawled_at)) / 1e6) AS max_delay_s
+FROM records WHERE crawled_at IS NOT NULL GROUP BY file_name, landed_at
+"""
