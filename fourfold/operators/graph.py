@@ -199,6 +199,13 @@ def in_neighbors(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("_by"), F.array().cast("array<bigint>")).alias("trusted_by")))
 
 
+def edge_hot_threshold(edges: DataFrame) -> int:
+    """Hot-key threshold sized from the raw edge count: a filtered scan, no
+    shuffle.  It bounds the hot-key table to a few rows per partition."""
+    from fourfold.operators.skew import default_threshold
+    return default_threshold(edges, count_of(clean_edges(edges)))
+
+
 def two_hop_walks(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
     """Every walk ``src -> mid -> dst`` over distinct edges.
 
@@ -208,6 +215,8 @@ def two_hop_walks(edges: DataFrame, hot_threshold: int | None = None) -> DataFra
     :func:`fourfold.operators.skew.salted_join`.
     """
     from fourfold.operators.skew import salted_join
+    if hot_threshold is None:
+        hot_threshold = edge_hot_threshold(edges)
     e = distinct_edges(edges)
     first = e.select("src", F.col("dst").alias("mid"))
     second = e.select(F.col("src").alias("mid"), "dst")
@@ -256,6 +265,8 @@ def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int
     """Per user, up to ``k`` distance-two candidates from the trusted set,
     most trusted first (in-degree desc, id desc)."""
     from fourfold.operators.skew import salted_join
+    if hot_threshold is None:
+        hot_threshold = edge_hot_threshold(edges)
     trusted = top_trusted_fraction(edges, fraction).select(F.col("id").alias("dst"), "in_degree")
     w = Window.partitionBy("src").orderBy(F.desc("in_degree"), F.desc("dst"))
     # The most trusted users are candidates of very many users: split them.
@@ -434,6 +445,8 @@ def hop_distances_k(edges: DataFrame, k: int = 3, hot_threshold: int | None = No
     expansion joins on the frontier's last user, with hot users split.
     """
     from fourfold.operators.skew import salted_join
+    if hot_threshold is None:
+        hot_threshold = edge_hot_threshold(edges)
     e = distinct_edges(edges).where(F.col("src") != F.col("dst"))
     step = e.select(F.col("src").alias("mid"), F.col("dst").alias("_next"))
     reached = e.select("src", "dst", F.lit(1).alias("hops"))
