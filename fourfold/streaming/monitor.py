@@ -136,6 +136,11 @@ class FeedMonitor:
         parts = _read_partials(spark, self.path("bands"), "band string, n long, batch_id long")
         return parts.groupBy("band").agg(F.sum("n").cast("long").alias("n"))
 
+    def batch_band_counts(self, spark: SparkSession) -> DataFrame:
+        """Counts per band within each micro-batch: ``(batch_id, band, n)``."""
+        parts = _read_partials(spark, self.path("bands"), "band string, n long, batch_id long")
+        return parts.select("batch_id", "band", "n")
+
     def file_band_counts(self, spark: SparkSession) -> DataFrame:
         parts = _read_partials(spark, self.path("file_counts"),
                                "file_seq long, file_name string, band string, n long, batch_id long")

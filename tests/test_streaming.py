@@ -36,6 +36,8 @@ def test_restart_resumes_without_loss_or_double_count(spark, scratch):
     run(spark, monitor, watch, state)
     run(spark, monitor, watch, state)
     assert totals(spark, monitor) == {"at_or_above": 2, "below": 1}
+    per_batch = sorted((r["batch_id"], r["band"], r["n"]) for r in monitor.batch_band_counts(spark).collect())
+    assert per_batch == [(0, "at_or_above", 1), (0, "below", 1), (1, "at_or_above", 1)]
     bad = monitor.quarantined(spark).collect()
     assert [(r["line"], r["reason"]) for r in bad] == [("4,d,oops", "bad_price")]
 
