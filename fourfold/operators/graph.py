@@ -366,15 +366,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
 
     Each iteration is one join of the (pre-weighted) edge list with the rank
     table and one ``groupBy(dst).sum`` with a partial aggregate, which folds a
-    hugely trusted user's incoming contributions on the map side.  The loop
+    hugely trusted user's incoming contributions on the map side.  The edge
+    list is laid out by ``src`` once, so a round shuffles only the ranks.  The loop
     stops once no rank moves by more than ``tol`` relative to its value; the
     remaining error is then below ``tol * d / (1 - d)``.
     """
     vertices = graph_vertices(edges)
     e = distinct_edges(edges).where(F.col("src") != F.col("dst"))
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = _materialize(e.join(out, "src")
-                            .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w")))
+    # The weighted edge list is laid out by src once and kept (memory, spilling
+    # to disk): every round joins it on src, so only the rank table moves.
+    from pyspark import StorageLevel
+    weighted = (e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w"))
+                .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     flags = _materialize(vertices.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")),
                                        "id", "left")
                          .select("id", F.col("_has_out").isNull().alias("dangling")))
@@ -402,7 +406,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
         if stats["delta"] < tol:
             break
     rounds.release()
-    return ranks.select("id", "rank")
+    result = _materialize(ranks.select("id", "rank"))
+    weighted.unpersist()
+    return result
 
 
 def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
