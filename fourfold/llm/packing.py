@@ -125,6 +125,29 @@ class Schedule:
         raise ValueError("place past the end of the stream")
 
 
+def seat_documents(schedule: Schedule, queues: np.ndarray, starts: np.ndarray,
+                   lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of many documents, and the number of the document each belongs to.
+
+    Documents that follow one another in their queue are seated together and then
+    parted at their borders.
+    """
+    found, owners = [np.empty((0, 4), np.int64)], [np.empty(0, np.int64)]
+    order = np.lexsort((starts, queues))
+    q, at, n = queues[order], starts[order], lengths[order]
+    breaks = np.flatnonzero((q[1:] != q[:-1]) | (at[1:] != at[:-1] + n[:-1])) + 1
+    for run in np.split(np.arange(len(order)), breaks) if len(order) else []:
+        borders = at[run] - at[run[0]]
+        joint = schedule.pieces(int(q[run[0]]), int(at[run[0]]), int(n[run].sum()))
+        cut = np.union1d(joint[:, 0], borders)
+        piece = np.searchsorted(joint[:, 0], cut, "right") - 1
+        doc = np.searchsorted(borders, cut, "right") - 1
+        size = np.diff(cut, append=int(n[run].sum()))
+        found.append(np.column_stack((cut - borders[doc], size, joint[piece, 2], joint[piece, 3] + cut - joint[piece, 0])))
+        owners.append(order[run[doc]])
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def pack(docs: DataFrame, tokenizer: str, path: str, weights: dict[str, float] | None = None) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, source``.
 
@@ -165,21 +188,16 @@ def pack(docs: DataFrame, tokenizer: str, path: str, weights: dict[str, float] |
         for batch in batches:
             lists = batch.column(3)
             values, cuts = lists.values.to_numpy(), lists.offsets.to_numpy()
-            found, sums, owner = [], [], []
-            for i, (queue, start) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
-                ids = values[cuts[i]:cuts[i + 1]]
-                own = schedule.pieces(named.get(queue, shared), start, len(ids))
-                found.append(own)
-                sums += [id_checksum(ids[a:a + k]) for a, k in own[:, :2].tolist()]
-                owner += [i] * len(own)
-            if found:
-                piece = np.concatenate(found)
-                owner = np.array(owner)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(pa.array(owner)), pa.array(piece[:, 0]), pa.array(piece[:, 1]),
-                     pa.array(sums, pa.int64()), pa.array(np.diff(cuts)[owner].astype(np.int64)),
-                     pa.array(piece[:, 2]), pa.array(piece[:, 3]), batch.column(0).take(pa.array(owner))],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
+            queues = np.array([named.get(q, shared) for q in batch.column(0).to_pylist()], np.int64)
+            piece, owner = seat_documents(schedule, queues, batch.column(2).to_numpy(), np.diff(cuts))
+            first = cuts[owner] + piece[:, 0]
+            sums = [id_checksum(values[a:b]) for a, b in zip(first.tolist(), (first + piece[:, 1]).tolist())]
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).take(rows), pa.array(piece[:, 0]), pa.array(piece[:, 1]), pa.array(sums, pa.int64()),
+                 pa.array(np.diff(cuts)[owner].astype(np.int64)), pa.array(piece[:, 2]), pa.array(piece[:, 3]),
+                 batch.column(0).take(rows)],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
 
     return (files.join(bases, ["queue", "part"])
             .select("queue", "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm.tokens import ChunkEncoder, tokenizer_path
+from fourfold.llm.tokens import shared_encoder, tokenizer_path
 from fourfold.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, lengths: Column | None
                        (line_lengths(text) if lengths is None else lengths).cast("array<int>").alias("lengths"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer, spans=True)
+        encoder = shared_encoder(tokenizer, spans=True)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fourfold.llm.tokens import ChunkEncoder, tokenizer_path
+from fourfold.llm.tokens import shared_encoder, tokenizer_path
 from fourfold.session import work_dir
 from fourfold.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> D
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = ChunkEncoder(tokenizer), TaskContext.get().partitionId(), {}
+        encoder, part, seen = shared_encoder(tokenizer), TaskContext.get().partitionId(), {}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)

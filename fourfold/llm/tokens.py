@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,6 +27,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Stands between new chunks that are encoded together; texts that hold it are encoded whole.
+_MARK = "\x01"
+
+
 class ChunkEncoder:
     """Encodes texts to token ids, or to the character spans of their tokens.
 
@@ -36,48 +41,70 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._mark = self._tokenizer.encode(" " + _MARK, add_special_tokens=False).ids
         self._spans = spans
         self._max_chunks = max_chunks
         self._cache: dict[str, bytes] = {}
 
-    def _values(self, texts: list[str], shift: int = 0) -> list[bytes]:
+    def _values(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
         if self._spans:
-            return [(np.array(e.offsets, np.int32).reshape(-1, 2) - shift).tobytes() for e in found]
+            return [np.array(e.offsets, np.int32).tobytes() for e in found]
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def _learn(self, chunk_lists: list[list[str]]) -> None:
-        if len(self._cache) > self._max_chunks:
-            self._cache = {}
-        new = list(set().union(*chunk_lists).difference(self._cache))
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            self._cache.update(zip(part, self._values([" " + c for c in part], shift=1)))
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks that follow a space, many in one text with marks between them."""
+        for at in range(0, len(chunks), 512):
+            part = chunks[at:at + 512]
+            found = self._tokenizer.encode(" " + f" {_MARK} ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.append(np.flatnonzero(ids == self._mark[-1]) + 1, len(ids) + len(self._mark))
+            starts = np.concatenate(([0], ends[:-1]))
+            ends = ends - len(self._mark)
+            values = ids
+            if self._spans:
+                # Characters before each chunk: its space, and the earlier chunks with their marks.
+                before = np.cumsum([1, *(len(c) + 3 for c in part[:-1])])
+                values = np.array(found.offsets, np.int32).reshape(-1, 2)
+                values = values - np.repeat(before, np.diff(np.append(starts, len(ids))))[:, None].astype(np.int32)
+            self._cache.update((c, values[a:b].tobytes()) for c, a, b in zip(part, starts.tolist(), ends.tolist()))
 
     @staticmethod
     def _plain(text: str) -> bool:
         return not ("  " in text or " \n" in text or "\n " in text or text[-1:] == " "
-                    or text[:1] == " " or _RARE_SPACE.search(text))
+                    or text[:1] == " " or _MARK in text or _RARE_SPACE.search(text))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Per text its token ids (uint32), or with ``spans`` an (n, 2) array of
         each token's first and past-the-end character."""
+        if len(self._cache) > self._max_chunks:
+            self._cache.clear()
         plain = [self._plain(t) for t in texts]
-        chunks = [t.split(" ") if ok else [] for t, ok in zip(texts, plain)]
-        self._learn([c[1:] for c in chunks])
-        whole = iter(self._values([c[0] if ok else t for t, ok, c in zip(texts, plain, chunks)]))
-        get = self._cache.__getitem__
+        chunks = [t.split(" ") if ok else [t] for t, ok in zip(texts, plain)]
+        firsts = self._values([c[0] for c in chunks])
+        get = self._cache.get
+        found = [list(map(get, c[1:])) for c in chunks]
+        new = {c for parts, values in zip(chunks, found) if None in values
+               for c, value in zip(parts[1:], values) if value is None}
+        self._learn(list(new))
         out = []
-        for parts in chunks:
-            first = next(whole)
-            rest = [get(c) for c in parts[1:]]
+        for parts, first, rest in zip(chunks, firsts, found):
+            if None in rest:
+                rest = list(map(get, parts[1:]))
+            joined = b"".join((first, *rest))
             if not self._spans:
-                out.append(np.frombuffer(first + b"".join(rest), np.uint32))
+                out.append(np.frombuffer(joined, np.uint32))
                 continue
-            spans = np.frombuffer(first + b"".join(rest), np.int32).reshape(-1, 2)
+            spans = np.frombuffer(joined, np.int32).reshape(-1, 2)
             if rest:
                 starts = np.concatenate(([0], np.cumsum([len(c) + 1 for c in parts[:-1]])))
                 counts = np.array([len(first), *map(len, rest)]) // 8
                 spans = spans + np.repeat(starts, counts)[:, None].astype(np.int32)
             out.append(spans)
         return out
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, spans: bool = False) -> ChunkEncoder:
+    """The process's encoder for a tokenizer file, with what earlier tasks have learnt."""
+    return ChunkEncoder(path, spans)
