@@ -5,13 +5,16 @@ blocks by position.  Two similar sets differ in so few shingles that some block
 the same in both, so the index holds blocks, not shingles, and skips all lists that
 differ in size class, block position or content.  In each index list one set leads.
 A set linked to it takes over its answers and is not compared with the other sets
-linked to it; only sets that stay apart are compared with the rest of the list.
+linked to it.  Other sets lead in further turns, as long as that settles many more;
+those that stay apart from the list's largest group are then compared with all of it
+and with one another.
 Every link between different sets is found or implied by a chain of links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,10 @@ PERCENT = 80
 # Smallest set size of each class; similar sets are in the same or neighbouring classes.
 CLASSES = np.unique(np.ceil(1.25 ** np.arange(3, 130))).astype(np.int64)
 CLASSES[0] = 1
+# A short form of each set's parity sketch, and the condition that only sets which may be similar meet.
+DIGEST = ("d0", "d1", "d2", "d3")
+CLOSE = (f"100 * least(a.n, b.n) >= {PERCENT} * greatest(a.n, b.n) and 9 * ("
+         + " + ".join(f"bit_count(a.{d} ^ b.{d})" for d in DIGEST) + ") <= a.n + b.n")
 # Up to this many documents are fetched by a broadcast of their ids (16 MB).
 BROADCAST_IDS = 1_000_000
 
@@ -79,11 +86,16 @@ def index_blocks(shingles: np.ndarray) -> np.ndarray:
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """A bit per hash bucket: whether an odd number of shingles fall in it.  The bits
     in which two sketches differ never exceed the shingles in which the sets differ."""
-    bits = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    bits = 1 << max(8, int(2 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def digest(sketch: bytes) -> np.ndarray:
+    """A sketch folded to 256 bits, with the same bound."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, 32), axis=0).view(np.int64)
+
+
 def may_be_similar(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
     """False only for sets that are not similar."""
     if 100 * min(n_a, n_b) < PERCENT * max(n_a, n_b):
@@ -128,8 +140,9 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sketches = [parity_sketch(shingle_set(t)) for t in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sketches, pa.binary())],
-                                         names=["node", "n", "text", "sketch"])
+        digests = np.array([digest(s) for s in sketches], np.int64).reshape(-1, len(DIGEST))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sketches, pa.binary()), *map(pa.array, digests.T)],
+                                         names=["node", "n", "text", "sketch", *DIGEST])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,20 +203,33 @@ def similar_documents(docs: DataFrame, path: str) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "chosen")
     fetch = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
     texts = stored(rows.join(fetch, "doc_id").select("node", "n", "text").dropDuplicates(["node"])
-                   .mapInArrow(_sketched, "node long, n long, text string, sketch binary"), "texts")
-    led = lists.select(F.col("lead").alias("src"), F.col("node").alias("dst")).distinct()
-    links = stored(_links(led, texts), "led")
-    groups = stored(weak_components(links), "groups")
-    mark = groups.select(F.col("id").alias("node"), "component")
-    apart = stored(lists.distinct().join(mark, "node", "left")
-                   .join(groups.select(F.col("id").alias("lead"), F.col("component").alias("lead_group")), "lead", "left")
-                   .select("block", "node", F.coalesce("component", "node").alias("group"),
-                           F.coalesce("lead_group", "lead").alias("lead_group")), "apart")
-    rest = apart.where("group != lead_group").select("block", F.col("node").alias("src"), F.col("group").alias("src_group"))
-    left = (rest.join(apart.select("block", F.col("node").alias("dst"), F.col("group").alias("dst_group"),
-                                   (F.col("group") != F.col("lead_group")).alias("dst_apart")), "block")
-            .where("src_group != dst_group and (src < dst or not dst_apart)")
-            .select("src", "dst").distinct())
+                   .mapInArrow(_sketched, "node long, n long, text string, sketch binary, " + ", ".join(f"{d} long" for d in DIGEST)), "texts")
+    seats = stored(lists.select("block", "node").union(lists.select("block", "lead")).distinct(), "seats")
+    links = spark.createDataFrame([], "src long, dst long")
+    groups, before = spark.createDataFrame([], "node long, component long"), 0
+    for turn in count():
+        placed = seats.join(groups, "node", "left").select("block", "node", F.coalesce("component", "node").alias("group"))
+        largest = (placed.groupBy("block", "group").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("block").agg(F.max(F.struct("n", "group"))["group"].alias("main")))
+        by_turn = Window.partitionBy("block").orderBy(F.col("group") != F.col("main"), F.xxhash64("node", F.lit(turn)), "node")
+        led = stored(placed.join(largest, "block").withColumn("lead", F.first("node").over(by_turn)), f"led-{turn}")
+        apart = led.where("group != main")
+        open_ = apart.count()
+        if not open_ or (turn and open_ > 0.7 * before):
+            break
+        before = open_
+        pairs = apart.select(F.col("lead").alias("src"), F.col("node").alias("dst")).distinct()
+        links = links.union(stored(_links(pairs, texts), f"links-{turn}"))
+        groups = stored(weak_components(links).select(F.col("id").alias("node"), "component"), f"groups-{turn}")
+    known = texts.select("node", "n", *DIGEST)
+    inside = led.select("node", F.col("group").alias("main")).distinct().join(known, "node")
+    apart = apart.join(known, "node")
+    among = apart.alias("a").join(apart.alias("b"), F.expr(
+        "a.block = b.block and a.node < b.node and a.group != b.group and " + CLOSE))
+    across = apart.select("node", "main", "n", *DIGEST).distinct().alias("a").join(
+        inside.alias("b"), F.expr("a.main = b.main and " + CLOSE))
+    ends = F.col("a.node").alias("src"), F.col("b.node").alias("dst")
+    left = among.select(*ends).union(across.select(*ends)).distinct()
     more = stored(_links(left, texts), "more")
     final = weak_components(links.union(more)).select(F.col("id").alias("node"), "component")
     named = stored(members.join(final, "node", "left").select(
