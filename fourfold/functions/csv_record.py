@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 _QUOTED = r'"([^"]*(?:""[^"]*)*)"'
 _PLAIN = r'([^",][^,]*|)'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}$"
+THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}\\z"
 # Decimal price text: optional sign, digits, optional point and digits.
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_bom(line: Column) -> Column:

@@ -10,15 +10,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def half_up_count(n: Column | int, fraction: float) -> Column:
-    """``floor(n * fraction + 0.5)`` in double, as a long: the size of a top
-    fraction, with x.5 rounding up."""
-    n_col = n if isinstance(n, Column) else F.lit(n)
-    return F.floor(n_col.cast("double") * F.lit(float(fraction)) + F.lit(0.5)).cast("long")
-
-
 def half_up_count_value(n: int, fraction: float) -> int:
-    """Driver-side twin of :func:`half_up_count` for a scalar count."""
+    """``floor(n * fraction + 0.5)``: the size of a top fraction, with x.5 rounding up."""
     import math
     return int(math.floor(float(n) * float(fraction) + 0.5))
 

@@ -22,18 +22,15 @@ REASONS = ("empty", "field_count", "header", "no_sku", "bad_price", "valid")
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """Exact repeated rows once.  Equal ``(file_name, line_no)`` means an
-    exact copy, so the pair is the key.  Keeping ``line`` out of the key also
-    keeps the parsing filters above the shuffle, where the rows are spread
-    over all tasks (a filter on a grouping key would be pushed below it)."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    """Exact repeated rows once.  All columns are keys, so Spark hashes instead of sorting."""
+    return lines.distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (first failing rule, or ``valid``) and the parsed
     ``sku``, ``title`` and ``price`` (price only for valid lines)."""
-    p = parse_three_fields(F.col("line")).alias("_p")
-    parsed = lines.withColumn("_p", p)
+    # A one-row explode keeps the parsed record in one place; filters do not repeat the parsing.
+    parsed = lines.select("*", F.explode(F.array(parse_three_fields(F.col("line")))).alias("_p"))
     f1, f2, f3 = F.col("_p.f1"), F.col("_p.f2"), F.col("_p.f3")
     price = f3.try_cast("double")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))

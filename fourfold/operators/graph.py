@@ -405,6 +405,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
         ranks, dangling = new.drop("_old"), stats["d"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
     rounds.release()
     result = _materialize(ranks.select("id", "rank"))
     weighted.unpersist()
@@ -438,6 +440,8 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"component labels still change after {max_iter} rounds")
     rounds.release()
     return labels
 

@@ -21,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.functions.csv_record import is_decimal
 from fourfold.sources.tables import TAG_COLUMNS
 
 NUM_FEATURES = 262_144
@@ -33,7 +34,7 @@ REG_PARAM_GRID = (0.1, 0.2, 0.3)
 def tag_count(c: Column) -> Column:
     """A visit-count cell as a number: trimmed text; null, empty or
     unreadable text counts 0."""
-    return F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(is_decimal(F.trim(c)), F.trim(c).try_cast("double")), F.lit(0.0))
 
 
 def visit_total(tags: Sequence[str] = TAG_COLUMNS) -> Column:

@@ -35,17 +35,6 @@ def settle_closes(quotes: DataFrame) -> DataFrame:
             .agg(F.max_by("close", "ingested_at").alias("close")))
 
 
-def settle_quotes(quotes: DataFrame) -> DataFrame:
-    """The latest delivered version of every (symbol, trade_date), all columns,
-    with ``n_versions``: distinct versions seen for the key (a version is one
-    ``ingested_at``, since equal keys and times are copies)."""
-    aggs = [F.max_by(c, "ingested_at").alias(c) for c in QUOTE_VALUES]
-    return (quotes.groupBy(*KEY)
-            .agg(*aggs, F.max("ingested_at").alias("ingested_at"),
-                 F.count_distinct("ingested_at").alias("n_versions"))
-            .select(*KEY, *QUOTE_VALUES, "ingested_at", "n_versions"))
-
-
 def drop_zero_close(closes: DataFrame) -> DataFrame:
     """Keep rows whose close is neither null nor exactly 0 (negatives stay)."""
     return closes.where(F.col("close").isNotNull() & (F.col("close") != F.lit(0.0)))

@@ -17,14 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourfold.sources.stored import read_if_stored
+
 COMMIT_SCHEMA = "snapshot string, seq long"
 
 
 def _last_commit(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{store}/commits")
-    except Exception:
-        return None
+    log = read_if_stored(spark, f"{store}/commits", COMMIT_SCHEMA)
     row = log.orderBy(F.desc("seq")).limit(1).collect()
     return (int(row[0]["seq"]), row[0]["snapshot"]) if row else None
 

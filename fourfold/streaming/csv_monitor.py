@@ -18,6 +18,7 @@ from fourfold.functions.csv_record import is_decimal
 from fourfold.operators.feed import band
 from fourfold.sources.commit import write_once
 from fourfold.sources.feed_files import FEED_SCHEMA
+from fourfold.streaming.monitor import MAX_FILE_AGE
 
 
 def read_csv_feed_stream(spark: SparkSession, watch_dir: str,
@@ -26,6 +27,7 @@ def read_csv_feed_stream(spark: SparkSession, watch_dir: str,
     reader = (spark.readStream.schema(FEED_SCHEMA).option("header", False).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.csv(watch_dir)

@@ -10,8 +10,9 @@ Every micro-batch goes through :class:`FeedMonitor.process`, which writes
 small per-batch partial results under ``<state>/<output>/batch_id=<n>``.
 A batch re-run after a failure keeps any output its earlier attempt
 completed (write-once folders), and the stream's checkpoint records which
-files each batch took, so totals are exactly-once across restarts.  Totals are the sum of the partials: the
-streaming form of a map-side combine.
+files each batch took, so totals are exactly-once across restarts.  Each batch
+with new files also writes the totals so far: its own counts added to those of
+the batch before.
 """
 
 from __future__ import annotations
@@ -25,28 +26,24 @@ from pyspark.sql.streaming import StreamingQuery
 from fourfold.functions.numeric import utc_hour_start
 from fourfold.operators import feed
 from fourfold.sources.commit import write_once
+from fourfold.sources.stored import read_if_stored
 
 FEED_LINE_SCHEMA = ("file_name string, line_no int, line string, "
                     "crawled_at timestamp, landed_at timestamp")
 LATE_DELAY_MICROS = 3_600_000_000
+# The file source forgets files older than this; a landed file must count whatever its date.
+MAX_FILE_AGE = "36500d"
 
 
 def read_feed_stream(spark: SparkSession, watch_dir: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Stream the watched folder with a fixed schema; oldest files first."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("latestFirst", False)
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("latestFirst", False).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(watch_dir)
 
 
-def _read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 @dataclass
 class FeedMonitor:
     """Per-batch handler.  ``outputs`` chooses what is kept:
@@ -74,7 +71,7 @@ class FeedMonitor:
                 self._write(lines.where(F.col("reason") != "valid")
                             .select("file_name", "line_no", "reason", "line"), "quarantine", batch_id)
             if "bands" in self.outputs:
-                self._write(valid.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "bands", batch_id)
+                self._bands(spark, valid, batch_id)
             if "files" in self.outputs:
                 self._file_counts(spark, lines, valid, batch_id)
             if "hourly" in self.outputs:
@@ -84,9 +81,24 @@ class FeedMonitor:
         finally:
             lines.unpersist()
 
+    # -- counts of the batch, and totals so far ------------------------------
+    def _bands(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+        counts = valid.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+        self._write(counts, "bands", batch_id)
+        before = self._totals(spark, batch_id)
+        self._write(before.union(counts).groupBy("band").agg(F.sum("n").alias("n")), "totals", batch_id)
+
+    def _totals(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Totals as written by the last batch, or the last one before a given batch."""
+        totals = read_if_stored(spark, self.path("totals"), "band string, n long, batch_id long")
+        if before is not None:
+            totals = totals.where(F.col("batch_id") < before)
+        last = totals.agg(F.max("batch_id")).first()[0]
+        return totals.where(F.col("batch_id") == F.lit(last)).select("band", "n")
+
     # -- counts per landed file, numbered in landing order -----------------
     def _file_counts(self, spark: SparkSession, lines: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        before = _read_partials(spark, self.path("file_ledger"), "n_files long, batch_id long")
+        before = read_if_stored(spark, self.path("file_ledger"), "n_files long, batch_id long")
         offset = before.where(F.col("batch_id") < batch_id).agg(F.sum("n_files")).first()[0] or 0
         files = lines.select("file_name", "landed_at").distinct()
         # Files of one micro-batch (bounded by maxFilesPerTrigger) numbered
@@ -101,7 +113,7 @@ class FeedMonitor:
 
     # -- hourly counts with the landing-order lateness rule -----------------
     def _hourly(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
-        marks = _read_partials(spark, self.path("crawl_marks"), "max_crawled timestamp, batch_id long")
+        marks = read_if_stored(spark, self.path("crawl_marks"), "max_crawled timestamp, batch_id long")
         prior = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_crawled")).first()[0]
         per_landing = valid.groupBy("landed_at").agg(F.max("crawled_at").alias("m"))
         earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -133,26 +145,31 @@ class FeedMonitor:
 
     # -- results ---------------------------------------------------------------
     def band_totals(self, spark: SparkSession) -> DataFrame:
-        parts = _read_partials(spark, self.path("bands"), "band string, n long, batch_id long")
-        return parts.groupBy("band").agg(F.sum("n").cast("long").alias("n"))
+        """Current totals per band: ``(band, n)``."""
+        return self._totals(spark)
+
+    def totals_log(self, spark: SparkSession) -> DataFrame:
+        """Totals as they stood after each micro-batch: ``(batch_id, band, n)``."""
+        log = read_if_stored(spark, self.path("totals"), "band string, n long, batch_id long")
+        return log.select("batch_id", "band", "n")
 
     def batch_band_counts(self, spark: SparkSession) -> DataFrame:
         """Counts per band within each micro-batch: ``(batch_id, band, n)``."""
-        parts = _read_partials(spark, self.path("bands"), "band string, n long, batch_id long")
+        parts = read_if_stored(spark, self.path("bands"), "band string, n long, batch_id long")
         return parts.select("batch_id", "band", "n")
 
     def file_band_counts(self, spark: SparkSession) -> DataFrame:
-        parts = _read_partials(spark, self.path("file_counts"),
+        parts = read_if_stored(spark, self.path("file_counts"),
                                "file_seq long, file_name string, band string, n long, batch_id long")
         return parts.select(F.col("file_seq").alias("batch_id"), "file_name", "band", "n")
 
     def hourly_counts(self, spark: SparkSession) -> DataFrame:
-        parts = _read_partials(spark, self.path("hourly"),
+        parts = read_if_stored(spark, self.path("hourly"),
                                "hour_start timestamp, band string, n long, batch_id long")
         return parts.groupBy("hour_start", "band").agg(F.sum("n").cast("long").alias("n"))
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return _read_partials(spark, self.path("quarantine"),
+        return read_if_stored(spark, self.path("quarantine"),
                               "file_name string, line_no int, reason string, line string, batch_id long")
 
     def sku_table(self, spark: SparkSession) -> DataFrame:
@@ -189,7 +206,7 @@ def approx_distinct_skus_query(spark: SparkSession, watch_dir: str, state_dir: s
 
 def latest_per_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of the newest batch in a ``batch_id=<n>`` folder set."""
-    parts = _read_partials(spark, path, f"{schema}, batch_id long")
+    parts = read_if_stored(spark, path, f"{schema}, batch_id long")
     last = parts.agg(F.max("batch_id")).first()[0]
     return parts.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 

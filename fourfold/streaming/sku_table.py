@@ -14,21 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.sources.commit import is_complete, write_once
+from fourfold.sources.stored import read_if_stored
 
 SNAPSHOT_SCHEMA = ("sku string, title string, price double, landed_at timestamp, "
                    "first_seen timestamp, n_records long, "
                    "latest_key struct<landed_at:timestamp,file_name:string,line_no:int>")
 
 
-def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _last_commit(spark: SparkSession, store: str, before: int | None = None) -> int | None:
-    commits = _partials(spark, f"{store}/commits", "n long, batch_id long")
+    commits = read_if_stored(spark, f"{store}/commits", "n long, batch_id long")
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
     return commits.agg(F.max("batch_id")).first()[0]
@@ -41,7 +35,7 @@ def merge_batch(spark: SparkSession, records: DataFrame, store: str, batch_id: i
     earlier attempt completed (the merge is deterministic for a batch)."""
     if is_complete(spark, f"{store}/commits/batch_id={batch_id}"):
         return
-    applied = _partials(spark, f"{store}/files", "file_name string, batch_id long")
+    applied = read_if_stored(spark, f"{store}/files", "file_name string, batch_id long")
     fresh = records.join(applied.where(F.col("batch_id") < batch_id).select("file_name"),
                          "file_name", "left_anti")
     key = F.struct("landed_at", "file_name", "line_no")

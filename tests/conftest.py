@@ -12,12 +12,7 @@ import tempfile
 import pytest
 
 from fourfold.session import build_session
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from fourfold.operators import feed
 
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")

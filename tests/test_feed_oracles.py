@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from fourfold.plans import feed
 from oracle import assert_matches_sql
 

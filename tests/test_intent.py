@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from fourfold.operators import intent
 from fourfold.sources.tables import TAG_COLUMNS
 

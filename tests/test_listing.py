@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from fourfold.operators import listing
 from fourfold.sources.feed_files import read_feed_csv, write_feed_csv
 

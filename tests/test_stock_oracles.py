@@ -29,6 +29,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, scale):
-    from conftest import data_dir
+    from table_folders import data_dir
     base = data_dir(scale)
     assert_matches_sql(job(spark, base), sql, base)
