@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,12 +30,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 # Stands between new chunks that are encoded together; texts that hold it are encoded whole.
 _MARK = "\x01"
+# Marks at a word's end.  After a Latin letter they form a piece of their own.
+_TAIL = ".,;:!?#*$%&|<>()[]{}\"/-+=~_@"
+_LAST_LATIN = "\u024f"
 
 
 class ChunkEncoder:
     """Encodes texts to token ids, or to the character spans of their tokens.
 
-    ``max_chunks`` bounds the cache; a full cache is emptied.
+    ``max_chunks`` bounds the cache; a full cache keeps the half it learnt first,
+    which holds the frequent words.
     """
 
     def __init__(self, path: str, spans: bool = False, max_chunks: int = 1_000_000):
@@ -45,6 +50,7 @@ class ChunkEncoder:
         self._spans = spans
         self._max_chunks = max_chunks
         self._cache: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {}
 
     def _values(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -52,8 +58,28 @@ class ChunkEncoder:
             return [np.array(e.offsets, np.int32).tobytes() for e in found]
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks that follow a space, many in one text with marks between them."""
+    def _learn(self, chunks: set[str]) -> None:
+        """Cache chunks that follow a space.  Token ids of a word with marks at its end
+        are put together from those of the word and the marks."""
+        if self._spans:
+            return self._learn_whole(list(chunks))
+        parted, words = [], set()
+        for chunk in chunks:
+            word = chunk.rstrip(_TAIL)
+            if len(word) < len(chunk) and word and word[-1] <= _LAST_LATIN and word[-1].isalpha():
+                parted.append((chunk, word, chunk[len(word):]))
+                words.add(word)
+            else:
+                words.add(chunk)
+        self._learn_whole(list(words.difference(self._cache)))
+        cache, tails = self._cache, self._tails
+        for tail in {p[2] for p in parted}.difference(tails):
+            word, both = self._values(["a", "a" + tail])
+            tails[tail] = both[len(word):]
+        cache.update([(chunk, cache[word] + tails[tail]) for chunk, word, tail in parted])
+
+    def _learn_whole(self, chunks: list[str]) -> None:
+        """Encode chunks, many in one text with marks between them."""
         for at in range(0, len(chunks), 512):
             part = chunks[at:at + 512]
             found = self._tokenizer.encode(" " + f" {_MARK} ".join(part), add_special_tokens=False)
@@ -78,19 +104,15 @@ class ChunkEncoder:
         """Per text its token ids (uint32), or with ``spans`` an (n, 2) array of
         each token's first and past-the-end character."""
         if len(self._cache) > self._max_chunks:
-            self._cache.clear()
+            self._cache = dict(islice(self._cache.items(), self._max_chunks // 2))
         plain = [self._plain(t) for t in texts]
         chunks = [t.split(" ") if ok else [t] for t, ok in zip(texts, plain)]
         firsts = self._values([c[0] for c in chunks])
-        get = self._cache.get
-        found = [list(map(get, c[1:])) for c in chunks]
-        new = {c for parts, values in zip(chunks, found) if None in values
-               for c, value in zip(parts[1:], values) if value is None}
-        self._learn(list(new))
+        self._learn(set(chain.from_iterable(c[1:] for c in chunks)).difference(self._cache))
+        get = self._cache.__getitem__
         out = []
-        for parts, first, rest in zip(chunks, firsts, found):
-            if None in rest:
-                rest = list(map(get, parts[1:]))
+        for parts, first in zip(chunks, firsts):
+            rest = list(map(get, parts[1:]))
             joined = b"".join((first, *rest))
             if not self._spans:
                 out.append(np.frombuffer(joined, np.uint32))
