@@ -16,7 +16,7 @@ Scale notes:
   execution, which splits skewed partitions against the small side);
 * top-fraction cuts never run a huge ``limit`` in one task: the cut is placed
   on the small degree histogram and ties at the boundary degree are resolved
-  by an exact distributed selection on ids (:func:`largest_ids`).
+  by an exact distributed selection on ids (:func:`nth_largest_id`).
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ from pyspark.sql import functions as F
 
 from fourfold.functions.numeric import half_up_count_value
 
-# Above this many rows a top-k is not taken with a single ``limit`` (which
-# merges all candidates in one task) but by the histogram / selection path.
-DIRECT_LIMIT = 100_000
-
-
 def clean_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
 
@@ -67,12 +62,9 @@ def _rank_order(score: str, id_col: str = "id") -> list[Column]:
 
 
 def top_k(scores: DataFrame, score: str, k: int, id_col: str = "id") -> DataFrame:
-    """The first ``k`` rows by score descending, then id descending."""
-    if k <= 0:
-        return scores.limit(0)
-    if k <= DIRECT_LIMIT:
-        return scores.orderBy(*_rank_order(score, id_col)).limit(k)
-    return exact_top(scores, score, k, id_col)
+    """The first ``k`` rows by score descending, then id descending, for short
+    reports of a fixed length; :func:`top_fraction` takes lists that grow."""
+    return scores.orderBy(*_rank_order(score, id_col)).limit(k)
 
 
 def score_histogram(scores: DataFrame, score: str) -> DataFrame:
@@ -88,15 +80,14 @@ def score_histogram(scores: DataFrame, score: str) -> DataFrame:
             .withColumn("n_at_least", F.sum("n_users").over(w)))
 
 
-def exact_top(scores: DataFrame, score: str, k: int, id_col: str = "id",
-              direct_limit: int | None = None) -> DataFrame:
-    """Exact top ``k`` by (score desc, id desc) without a global sort.
+def exact_top(scores: DataFrame, score: str, k: int, id_col: str = "id") -> DataFrame:
+    """Exact top ``k`` by (score desc, id desc) without a global sort; ids are distinct.
 
     The histogram gives the boundary score ``d``: every row scoring above
     ``d`` is kept by a plain filter, and the remaining places go to the largest
-    ids among rows scoring exactly ``d``.
+    ids among rows scoring exactly ``d``.  ``scores`` is read several times, so
+    it should be stored.
     """
-    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
     if k <= 0:
         return scores.limit(0)
     boundary = (score_histogram(scores, score)
@@ -105,41 +96,27 @@ def exact_top(scores: DataFrame, score: str, k: int, id_col: str = "id",
     if not boundary:
         return scores
     d, n_users, n_at_least = boundary[0][score], boundary[0]["n_users"], boundary[0]["n_at_least"]
-    above = scores.where(F.col(score) > F.lit(d))
-    m = k - (n_at_least - n_users)
-    tied = largest_ids(scores.where(F.col(score) == F.lit(d)), id_col, m, direct_limit)
-    return above.unionByName(tied)
+    tied = F.col(score) == F.lit(d)
+    least = nth_largest_id(scores.where(tied), id_col, k - (n_at_least - n_users))
+    return scores.where((F.col(score) > F.lit(d)) | (tied & (F.col(id_col) >= F.lit(least))))
 
 
-def largest_ids(df: DataFrame, id_col: str, m: int, direct_limit: int | None = None) -> DataFrame:
-    """The ``m`` rows with the largest (distinct) ids, selected exactly.
+def nth_largest_id(df: DataFrame, id_col: str, n: int) -> int:
+    """The ``n``-th largest of at least ``n`` distinct 64-bit ids.
 
-    Small selections use one ``limit``.  Larger ones narrow the id range with
-    approximate quantiles, verify the bracket with exact counts and recurse on
-    the rows inside it, so every pass is a distributed filter or aggregate.
+    It is found 16 bits at a time: each step counts the rows by their next bits
+    and continues with the value that holds the wanted id, so no step sorts or
+    gathers more than 65,536 counts.
     """
-    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
-    if m <= 0:
-        return df.limit(0)
-    n = df.count()
-    if m >= n:
-        return df
-    if m <= direct_limit:
-        return df.orderBy(F.desc(id_col)).limit(m)
-    q = 1.0 - m / n
-    eps = max(direct_limit / (4.0 * n), 1e-4)
-    while True:
-        lo_q, hi_q = max(q - eps, 0.0), min(q + eps, 1.0)
-        accuracy = int(min(max(10.0 / eps, 1000), 100_000))
-        lo, hi = df.agg(F.percentile_approx(id_col, [lo_q, hi_q], accuracy)).first()[0]
-        counts = df.agg(F.count(F.when(F.col(id_col) > hi, True)).alias("above"),
-                        F.count(F.when(F.col(id_col) >= lo, True)).alias("from_lo")).first()
-        if counts["above"] < m <= counts["from_lo"]:
-            break
-        eps *= 2.0
-    above = df.where(F.col(id_col) > F.lit(hi))
-    inside = df.where((F.col(id_col) >= F.lit(lo)) & (F.col(id_col) <= F.lit(hi)))
-    return above.unionByName(largest_ids(inside, id_col, m - counts["above"], direct_limit))
+    found = None
+    for shift in (48, 32, 16, 0):
+        rows = df if found is None else df.where(F.shiftright(id_col, shift + 16) == F.lit(found))
+        counts = rows.groupBy(F.shiftright(id_col, shift).alias("bits")).agg(F.count(F.lit(1)).alias("rows"))
+        running = F.sum("rows").over(Window.orderBy(F.desc("bits")))
+        place = (counts.withColumn("running", running).where(F.col("running") >= n)
+                 .orderBy("running").first())
+        found, n = place["bits"], n - (place["running"] - place["rows"])
+    return found
 
 
 def fraction_size(n: int, fraction: float) -> int:
@@ -149,7 +126,7 @@ def fraction_size(n: int, fraction: float) -> int:
 def top_fraction(scores: DataFrame, score: str, base_count: int, fraction: float,
                  id_col: str = "id") -> DataFrame:
     """Top ``floor(base_count * fraction + 0.5)`` rows by score, id."""
-    return top_k(scores, score, fraction_size(base_count, fraction), id_col)
+    return exact_top(scores, score, fraction_size(base_count, fraction), id_col)
 
 
 def count_of(df: DataFrame) -> int:
@@ -157,9 +134,15 @@ def count_of(df: DataFrame) -> int:
 
 
 def top_trusted_fraction(edges: DataFrame, fraction: float = 0.03) -> DataFrame:
-    """Trusted users: the top ``fraction`` of all users by in-degree."""
-    n_users = count_of(graph_vertices(edges))
-    return top_fraction(in_degrees(edges), "in_degree", n_users, fraction)
+    """Trusted users: the top ``fraction`` of all users by in-degree.
+
+    One pass over the edges gives every user's in-degree, 0 for users nobody
+    trusts; the cut then reads only that stored table."""
+    ends = F.explode(F.array(F.struct(F.col("dst").alias("id"), F.lit(1).alias("n")),
+                             F.struct(F.col("src").alias("id"), F.lit(0).alias("n"))))
+    users = _materialize(clean_edges(edges).select(ends.alias("end")).groupBy("end.id")
+                         .agg(F.sum("end.n").alias("in_degree")))
+    return top_fraction(users.where(F.col("in_degree") > 0), "in_degree", count_of(users), fraction)
 
 
 def flag_trusted(edges: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -263,14 +246,21 @@ def recommend_trust(edges: DataFrame, k: int = 10, hot_threshold: int | None = N
 def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int = 10,
                                 hot_threshold: int | None = None) -> DataFrame:
     """Per user, up to ``k`` distance-two candidates from the trusted set,
-    most trusted first (in-degree desc, id desc)."""
+    most trusted first (in-degree desc, id desc).
+
+    Only edges to trusted users can end such a walk, so the others are left out
+    before the walks are built."""
     from fourfold.operators.skew import salted_join
     if hot_threshold is None:
         hot_threshold = edge_hot_threshold(edges)
+    e = _materialize(distinct_edges(edges))
     trusted = top_trusted_fraction(edges, fraction).select(F.col("id").alias("dst"), "in_degree")
     w = Window.partitionBy("src").orderBy(F.desc("in_degree"), F.desc("dst"))
-    # The most trusted users are candidates of very many users: split them.
-    return (salted_join(trust_candidates(edges, hot_threshold), trusted, "dst", "src", hot_threshold)
+    first = e.select("src", F.col("dst").alias("mid"))
+    second = e.join(trusted, "dst").select(F.col("src").alias("mid"), "dst", "in_degree")
+    pairs = (salted_join(first, second, "mid", "src", hot_threshold).where(F.col("src") != F.col("dst"))
+             .select("src", "dst", "in_degree").distinct())
+    return (pairs.join(e, ["src", "dst"], "left_anti")
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select(F.col("src").alias("id"), "rank", F.col("dst").alias("recommended"), "in_degree"))

@@ -93,7 +93,8 @@ def hash_features(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS,
 def classifier_pipeline(tags: Sequence[str] = TAG_COLUMNS, num_features: int = NUM_FEATURES,
                         max_iter: int = 100, reg_param: float = 0.0) -> tuple[Pipeline, LogisticRegression]:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                            regParam=reg_param, elasticNetParam=0.0, fitIntercept=True, threshold=0.5)
+                            regParam=reg_param, elasticNetParam=0.0, fitIntercept=True, threshold=0.5,
+                            aggregationDepth=3)
     return Pipeline(stages=[hasher(tags, num_features), lr]), lr
 
 
@@ -110,11 +111,8 @@ def fit_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION)
     """Lay training rows out in few, full partitions.  Every optimizer step
     sums one dense gradient of ``num_features`` doubles per partition, so
     hundreds of tiny partitions (a shuffle's default) multiply the cost of
-    each step; the partition count follows the row count, capped by the
-    cores available."""
-    n = df.count()
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(math.ceil(n / rows_per_partition), cap)))
+    each step; the partition count follows the row count alone."""
+    return df.repartition(max(1, math.ceil(df.count() / rows_per_partition)))
 
 
 def train_classifier(train: DataFrame, tags: Sequence[str] = TAG_COLUMNS,

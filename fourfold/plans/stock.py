@@ -111,6 +111,12 @@ def returns_text_roundtrip(spark: SparkSession, path: str) -> DataFrame:
     return price_io.read_returns(spark, path, fmt="text")
 
 
+def returns_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Daily returns from headerless CSV quotes, one ``symbol=...`` folder per stock."""
+    closes = price_io.read_prices_csv(spark, path, symbol_folders=True)
+    return series.daily_returns(series.drop_zero_close(closes))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 SETTLED_PRICES_CTE = """

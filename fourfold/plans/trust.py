@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fourfold.operators import graph
 from fourfold.session import work_dir
-from fourfold.sources.reports import read_report, write_report
+from fourfold.sources.reports import read_edges, read_report, write_report
 from fourfold.sources.tables import trust_edges
 
 TOP_K = 50
@@ -46,6 +46,11 @@ def top_trusted(spark: SparkSession, base: str) -> DataFrame:
     return graph.top_k(graph.in_degrees(trust_edges(spark, base)), "in_degree", TOP_K)
 
 
+def top_trusted_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The 50 most trusted users of a tab-separated edge list."""
+    return graph.top_k(graph.in_degrees(read_edges(spark, path)), "in_degree", TOP_K)
+
+
 def top_trusted_fraction(spark: SparkSession, base: str) -> DataFrame:
     """Trusted users: top 3% of all users by in-degree."""
     return graph.top_trusted_fraction(trust_edges(spark, base), TRUST_SHARE)

@@ -15,14 +15,18 @@ FORECAST_SCHEMA = "symbol string, trade_date date, actual double, forecast doubl
 
 
 def read_prices_csv(spark: SparkSession, path: str, date_index: int = 0, close_index: int = 4,
-                    price_type: str = "double") -> DataFrame:
+                    price_type: str = "double", symbol_folders: bool = False) -> DataFrame:
     """Headerless CSV quote files, one stock per file: the date and close
     fields are taken by position and the symbol is the file name without its
-    extension.  ``price_type="float"`` reproduces 32-bit parsing of prices."""
+    extension, or with ``symbol_folders`` the name of its ``symbol=...`` folder.
+    ``price_type="float"`` reproduces 32-bit parsing of prices."""
     raw = spark.read.option("header", "false").option("mode", "FAILFAST").csv(path)
     date_col = raw.columns[date_index]
     close_col = raw.columns[close_index]
-    symbol = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    if symbol_folders:
+        symbol = F.regexp_extract(F.col("_metadata.file_path"), r"/symbol=([^/]*)/[^/]*$", 1)
+    else:
+        symbol = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
     close = F.col(close_col).cast(price_type)
     if price_type != "double":
         close = close.cast("double")

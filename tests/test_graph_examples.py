@@ -70,11 +70,13 @@ def test_candidates_match_brute_force(spark, seed, hot):
 
 def test_exact_top_selection_path_matches_sort(spark):
     rnd = random.Random(7)
-    scores = [(i * 7919 % 10007, rnd.choice([1, 1, 1, 2, 2, 3, 5])) for i in range(1, 400)]
+    # Ids of every size, below zero too.
+    scores = [((i * 7919 % 10007 - 5000) << (i % 4 * 16), rnd.choice([1, 1, 1, 2, 2, 3, 5])) for i in range(1, 400)]
+    scores = list(dict(scores).items())
     df = spark.createDataFrame(scores, "id long, in_degree long")
     expected = sorted(scores, key=lambda r: (-r[1], -r[0]))
-    for k in (1, 37, 150, 399, 500):
-        got = graph.exact_top(df, "in_degree", k, direct_limit=5)
+    for k in (1, 37, 150, len(scores), 500):
+        got = graph.exact_top(df, "in_degree", k)
         assert rows(got, "id", "in_degree") == sorted(expected[:k])
 
 
