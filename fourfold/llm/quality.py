@@ -26,6 +26,8 @@ WORD_FEATURES = 1 << 16
 N_FEATURES = CLASS_FEATURES + WORD_FEATURES + 8
 # The linear model is fitted on at most this many labelled rows of each class.
 SAMPLE_PER_CLASS = 3000
+# About this many labelled rows of each class, or all, give the log-count ratios.  Their ids are broadcast (about 16 MB).
+COUNTED_PER_CLASS = 200_000
 THRESHOLD = 0.3
 
 
@@ -150,16 +152,22 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["label", "found"])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
+                  counted_per_class: int = COUNTED_PER_CLASS) -> QualityModel:
     """Fit the classifier on ``labels`` (``doc_id, quality``).
 
-    Log-count ratios cover every labelled row.  The linear model sees the
+    Log-count ratios cover about ``counted_per_class`` labelled rows of each class,
+    chosen by a hash of their ids, or all if there are fewer; so no text is shuffled
+    to meet its label.  The linear model sees the
     ``per_class`` rows of each class whose ids have the lowest hashes.  Labels
     without an id or value are ignored; without any, every score is 0.5.
     """
     marked = (labels.where("doc_id is not null and quality is not null")
               .select(F.col("doc_id").alias("_id"), (F.col("quality") > 0).cast("int").alias("label")).dropDuplicates(["_id"]))
-    held = docs.join(marked, docs["doc_id"] == marked["_id"]).select(docs["text"], "label")
+    rows_of = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    bounds = [F.lit(int(min(1.0, counted_per_class / max(rows_of.get(c, 0), 1)) * 1_000_000)) for c in (0, 1)]
+    counted = marked.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < F.when(F.col("label") == 0, bounds[0]).otherwise(bounds[1]))
+    held = docs.join(F.broadcast(counted), docs["doc_id"] == counted["_id"]).select(docs["text"], "label")
     counts = np.zeros((2, N_FEATURES + 1))
     for row in (held.mapInArrow(_counts, "feature int, low long, high long")
                 .groupBy("feature").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).toArrow().to_batches()):
