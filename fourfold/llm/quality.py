@@ -2,9 +2,10 @@
 
 Texts become sets of n-gram indicators: five-grams of character classes, words,
 word pairs and immediate repetitions.  Each indicator is scaled by the log-count
-ratio of the classes, counted over every labelled training row.  A linear model
-with hinge loss is then fitted by dual coordinate descent on a bounded sample,
-and its margins are turned into probabilities.
+ratio of the classes, counted over all labelled training rows or a large sample of
+each class.  A linear model with hinge loss is then fitted by dual coordinate
+descent on a bounded sample, and its margins are turned into probabilities that
+follow the classes' shares of all labelled rows.
 """
 
 from __future__ import annotations
@@ -183,7 +184,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
     truth = sample.column("label").to_numpy()
     rows = [np.frombuffer(x, np.int32) for x in sample.column("found").to_pylist()]
     fold = np.arange(len(rows)) % 4
-    importance = counts[truth, -1] / np.bincount(truth, minlength=2)[truth]
+    importance = np.array([rows_of[0], rows_of[1]])[truth] / np.bincount(truth, minlength=2)[truth]
     first = QualityModel(ratio, fit_hinge([r for r, f in zip(rows, fold) if f], truth[fold > 0], ratio))
     unseen = fold == 0
     margins = np.array([first.margin(r) for r, u in zip(rows, unseen) if u])

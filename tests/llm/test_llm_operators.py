@@ -7,6 +7,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fourfold.llm import (fuzzy_lines, packing, personal_data, quality, repetition, secret_scan, similar_sets, templates,
@@ -141,6 +142,13 @@ def test_repeated_lines_keep_the_first(spark, empty, scratch):
     assert fuzzy_lines.drop_repeated_lines(empty, scratch + "/m").count() == 0
 
 
+def test_quality_follows_the_share_of_all_labels(spark):
+    docs = spark.range(1400).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"))
+    model = quality.train_quality(docs, labels, per_class=100, counted_per_class=100)
+    assert model.score("the same text") == pytest.approx(6 / 7, abs=0.07)
+
+
 def test_quality_on_held_out_rows(spark, empty, sf001):
     found = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(sf001 + "/labels.parquet")
