@@ -1,7 +1,7 @@
 """Personal data in texts, and words that give its owner away.
 
-Addresses and numbers are found by their form.  A word near one of them is judged
-by the information it gives away: with the corpus's counts, the pointwise mutual
+Addresses and numbers are found by their form.  A word in a document that holds
+one of them is judged by the information it gives away: with the corpus's counts, the pointwise mutual
 information of the word and the personal value, as a share of the information the
 value itself carries.  Words over the upper threshold are to be removed, words
 over the lower one to be generalised.
@@ -23,7 +23,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-CONTEXT = 80
 WORD = r"[\p{L}\p{N}]{3,}"
 NOT_WORD = r"[^\p{L}\p{N}]+"
 MIN_DOCUMENTS = 2
@@ -56,10 +55,10 @@ def personal_spans(text: Column) -> Column:
 
 
 def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(value, word, disclosure)`` for words that stand near a personal value in
-    MIN_DOCUMENTS documents or more.
+    """``(value, word, disclosure)`` for words that share MIN_DOCUMENTS documents or more
+    with a personal value.
 
-    ``near`` has ``(row, value, word)``.  ``disclosure`` is PMI(value, word) over
+    ``near`` has ``(row, value, word)`` for the words of each document that holds a value.  ``disclosure`` is PMI(value, word) over
     the value's own information: 1 if the word occurs only with the value.  The
     word counts cover every document.
     """
@@ -80,35 +79,29 @@ def find_personal_data(docs: DataFrame, path: str) -> DataFrame:
     ``array<struct<start, rank, end, kind, value>>`` by kind and then start.
 
     ``base`` has emails, IP addresses, card and phone numbers.  ``spans`` adds
-    words near them that give them away, as kind ``remove`` or ``generalise``.
-    Matches are written to ``path`` once.  Null and empty texts have no spans;
+    words that give them away, wherever they stand in a document with the value, as
+    kind ``remove`` or ``generalise``.  Matches are written to ``path`` once.  Null and empty texts have no spans;
     repeated rows give repeated results and count as documents; other columns are
     ignored.
     """
     spark, text = docs.sparkSession, F.col("text")
 
-    def context(s: Column) -> Column:
-        start = F.greatest(s["start"] - CONTEXT, F.lit(0))
-        return F.struct(s["value"].alias("value"), start.alias("before_at"), s["end"].alias("after_at"),
-                        F.substring(text, start + 1, s["start"] - start).alias("before"),
-                        F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("after"))
-
     (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text,
                  personal_spans(text).alias("base"))
-     .select("row", "doc_id", "base", F.transform("base", context).alias("contexts"))
+     .select("row", "doc_id", "base", F.when(F.size("base") > 0, text).alias("text"))
      .write.parquet(path + "/matches"))
     found = spark.read.parquet(path + "/matches")
-    sides = (found.select("row", "base", F.explode("contexts").alias("c"))
-             .select("row", "base", "c.value", F.explode(F.array(
-                 F.struct(F.col("c.before_at").alias("at"), F.col("c.before").alias("part")),
-                 F.struct(F.col("c.after_at").alias("at"), F.col("c.after").alias("part")))).alias("side")))
-    near = (sides.select("row", "base", "value", "side.at", F.explode(matches(F.col("side.part"), WORD)).alias("w"))
-            .select("row", "base", "value", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"),
-                    (F.col("at") + F.col("w.end")).alias("end"), F.col("w.value").alias("written"))
-            .where(~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"])))
-            .drop("base"))
-    near.write.parquet(path + "/near")
-    near = spark.read.parquet(path + "/near")
+    values = found.select("row", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("value"))
+    # A value in fewer documents shares too few with any word.
+    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    values.join(common.select("value"), "value").write.parquet(path + "/values")
+    values = spark.read.parquet(path + "/values")
+    (found.join(values.select("row").distinct(), "row", "left_semi")
+     .select("row", "base", F.explode(matches(text, WORD)).alias("w"))
+     .where(~F.exists("base", lambda b: (b["start"] < F.col("w.end")) & (F.col("w.start") < b["end"])))
+     .select("row", F.lower("w.value").alias("word"), "w.start", "w.end", F.col("w.value").alias("written"))
+     .write.parquet(path + "/words"))
+    near = spark.read.parquet(path + "/words").join(values, "row")
     telling = revealing_words(docs, near.select("row", "value", "word")).where(F.col("disclosure") >= GENERALISE)
     added = (near.join(telling, ["value", "word"])
              .groupBy("row", "start", "end", "written").agg(F.max("disclosure").alias("disclosure"))
@@ -118,7 +111,7 @@ def find_personal_data(docs: DataFrame, path: str) -> DataFrame:
                  F.when(F.col("remove"), "remove").otherwise("generalise").alias("kind"),
                  F.col("written").alias("value"))).alias("added")))
     by_kind = F.array_sort("added", lambda a, b: F.when(a["rank"] != b["rank"], a["rank"] - b["rank"]).otherwise(a["start"] - b["start"]))
-    return (found.join(added, "row", "left")
+    return (found.drop("text").join(added, "row", "left")
             .select("doc_id", "base", F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", by_kind)).alias("spans")))
 
 

@@ -119,6 +119,16 @@ def test_personal_data(spark, empty, scratch):
     assert personal_data.find_personal_data(empty, scratch + "/q").count() == 0
 
 
+def test_telling_words_are_found_in_the_whole_document(spark, scratch):
+    """The name and the address are made up for the test."""
+    far = " filler" * 40
+    texts = [(1, "Quillon" + far + " q@example.com by Quillon"), (2, "q@example.com" + far + " Quillon")]
+    texts += [(i, "plain filler words") for i in range(3, 30)]
+    rows = personal_data.find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), scratch + "/p").collect()
+    spans = {r["doc_id"]: [s["start"] for s in r["spans"] if s["kind"] == "remove"] for r in rows}
+    assert spans[1] == [0, len(texts[0][1]) - 7] and spans[2] == [len(texts[1][1]) - 7] and not spans[3]
+
+
 def test_reparameterised_question_is_found(spark, docs, empty):
     item = "Anna walks 12 km to the old mill and then Anna walks back home before the rain starts again"
     leaks = spark.createDataFrame([(1, "so " + item + " end"), (2, item.replace("Anna", "Boris").replace("12", "40")),
