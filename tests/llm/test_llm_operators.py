@@ -148,7 +148,7 @@ def test_repeated_lines_keep_the_first(spark, empty, scratch):
     out = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/l").collect()}
     assert out[1] == rows[0][1] and out[2] == "another line that stays right here" and out[None] == line
-    assert out[4] is None and out[5] == "short\nshort" and out[3] in ("", near)
+    assert out[4] is None and out[5] == "short\nshort" and out[3] == ""
     assert fuzzy_lines.drop_repeated_lines(empty, scratch + "/m").count() == 0
 
 
