@@ -152,6 +152,16 @@ def test_repeated_lines_keep_the_first(spark, empty, scratch):
     assert fuzzy_lines.drop_repeated_lines(empty, scratch + "/m").count() == 0
 
 
+def test_lines_with_changed_words_are_found_among_many(spark, scratch):
+    """Unrelated lines with the same long words share buckets with both lines of each pair."""
+    common, rows = " ".join(w * 4 for w in words(4, 1)), []
+    for i in range(40):
+        own = words(20, 100 + i)
+        rows += [(i, f"{common} {' '.join(own)}"), (100 + i, f"{common} {' '.join([*own[:9], 'changed', *own[10:]])}")]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/l").collect()
+    assert {r["doc_id"]: r["first_doc"] for r in found} == {100 + i: i for i in range(40)}
+
+
 def test_quality_follows_the_share_of_all_labels(spark):
     docs = spark.range(1400).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
     labels = docs.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"))
