@@ -140,6 +140,13 @@ def test_reparameterised_question_is_found(spark, docs, empty):
     assert templates.benchmark_leaks(empty, bench).count() == 0
 
 
+def test_plain_copies_are_found_in_any_case(spark):
+    item = "Anna Berg paid 12 euros and Carl Dahl paid 7 euros for 3 Red Apples from Old Town Market"
+    leaks = spark.createDataFrame([(1, item.lower()), (2, "SEE " + item.upper()), (3, item), (4, "paid for apples")], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert {r["doc_id"]: r["exact"] for r in templates.benchmark_leaks(leaks, bench).collect()} == {1: True, 2: True, 3: True}
+
+
 def test_repeated_lines_keep_the_first(spark, empty, scratch):
     line = " ".join(words(100, 5))
     near = line.replace(words(100, 5)[50], words(100, 5)[50] + "s")
