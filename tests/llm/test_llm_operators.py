@@ -147,6 +147,15 @@ def test_plain_copies_are_found_in_any_case(spark):
     assert {r["doc_id"]: r["exact"] for r in templates.benchmark_leaks(leaks, bench).collect()} == {1: True, 2: True, 3: True}
 
 
+def test_values_may_have_another_number_of_words(spark):
+    item = ("Anna walks 12 km to the old mill and then rests for 90 minutes before she and Anna walk home "
+            "with 5 bags of flour that cost her 20 euros at the shop")
+    other = item.replace("Anna", "Mary Ann").replace("12", "3.5").replace("90", "1,200").replace("20", "7.25")
+    leaks = spark.createDataFrame([(1, "Question " + other), (2, other.replace("Mary Ann", "Eve", 1))], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert {r["doc_id"]: r["exact"] for r in templates.benchmark_leaks(leaks, bench).collect()} == {1: False}
+
+
 def test_repeated_lines_keep_the_first(spark, empty, scratch):
     line = " ".join(words(100, 5))
     near = line.replace(words(100, 5)[50], words(100, 5)[50] + "s")
