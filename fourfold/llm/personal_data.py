@@ -97,7 +97,7 @@ def find_personal_data(docs: DataFrame, path: str) -> DataFrame:
     values.join(common.select("value"), "value").write.parquet(path + "/values")
     values = spark.read.parquet(path + "/values")
     (found.join(values.select("row").distinct(), "row", "left_semi")
-     .select("row", "base", F.explode(matches(text, WORD)).alias("w"))
+     .select("row", "base", F.explode_outer(matches(text, WORD)).alias("w"))
      .where(~F.exists("base", lambda b: (b["start"] < F.col("w.end")) & (F.col("w.start") < b["end"])))
      .select("row", F.lower("w.value").alias("word"), "w.start", "w.end", F.col("w.value").alias("written"))
      .write.parquet(path + "/words"))
