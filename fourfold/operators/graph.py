@@ -9,11 +9,10 @@ Scale notes:
 * degree counts are ``groupBy().count()`` with a map-side partial aggregate,
   so a user who is the target of a third of all rows still ends up as one
   pre-summed row per map task;
-* two-hop walks join the edge list with itself on the middle user.  A popular
-  middle user (huge in-degree, few out-edges) is a hot key: its incoming
-  edges are salted over several buckets and its outgoing edges copied to
-  each, so no task holds the whole hot group (other joins rely on adaptive
-  execution, which splits skewed partitions against the small side);
+* two-hop walks join the edge list with itself on the middle user.  A user with
+  many incoming or outgoing edges, or both, is dealt over several tasks by the
+  walks that lead through it (other joins rely on adaptive execution, which
+  splits skewed partitions against the small side);
 * top-fraction cuts never run a huge ``limit`` in one task: the cut is placed
   on the small degree histogram and ties at the boundary degree are resolved
   by an exact distributed selection on ids (:func:`nth_largest_id`).
@@ -25,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.numeric import half_up_count_value
+from fourfold.operators.skew import split_join
+
 
 def clean_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
@@ -140,7 +141,7 @@ def top_trusted_fraction(edges: DataFrame, fraction: float = 0.03) -> DataFrame:
     trusts; the cut then reads only that stored table."""
     ends = F.explode(F.array(F.struct(F.col("dst").alias("id"), F.lit(1).alias("n")),
                              F.struct(F.col("src").alias("id"), F.lit(0).alias("n"))))
-    users = _materialize(clean_edges(edges).select(ends.alias("end")).groupBy("end.id")
+    users = store_once(clean_edges(edges).select(ends.alias("end")).groupBy("end.id")
                          .agg(F.sum("end.n").alias("in_degree")))
     return top_fraction(users.where(F.col("in_degree") > 0), "in_degree", count_of(users), fraction)
 
@@ -163,8 +164,8 @@ def hot_list(edges: DataFrame, trust: float = 0.03, activity: float = 0.05) -> D
     are materialized once, so counting them and cutting them do not re-run
     the degree aggregations over the whole edge list.
     """
-    trusted = _materialize(top_trusted_fraction(edges, trust))
-    active = _materialize(trusted_out_degrees(edges, trusted))
+    trusted = store_once(top_trusted_fraction(edges, trust))
+    active = store_once(trusted_out_degrees(edges, trusted))
     return top_fraction(active, "out_degree", count_of(active), activity)
 
 
@@ -182,83 +183,75 @@ def in_neighbors(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("_by"), F.array().cast("array<bigint>")).alias("trusted_by")))
 
 
-def edge_hot_threshold(edges: DataFrame) -> int:
-    """Hot-key threshold sized from the raw edge count: a filtered scan, no
-    shuffle.  It bounds the hot-key table to a few rows per partition."""
-    from fourfold.operators.skew import default_threshold
-    return default_threshold(edges, count_of(clean_edges(edges)))
+def stored_edges(edges: DataFrame) -> DataFrame:
+    """The distinct edges, stored once for the steps that read them repeatedly."""
+    return store_once(distinct_edges(edges))
 
 
-def two_hop_walks(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
-    """Every walk ``src -> mid -> dst`` over distinct edges.
+def two_hop_walks(e: DataFrame, task_share: int | None = None) -> DataFrame:
+    """Every walk ``src -> mid -> dst`` over distinct edges ``e``.
 
-    The join key is the middle user.  A user trusted by a large share of all
-    users is a hot key: its incoming edges are split over salt buckets (by
-    hash of ``src``) and its few outgoing edges copied to each bucket, see
-    :func:`fourfold.operators.skew.salted_join`.
+    The join key is the middle user; one through whom many walks lead is split,
+    see :func:`fourfold.operators.skew.split_join`.
     """
-    from fourfold.operators.skew import salted_join
-    if hot_threshold is None:
-        hot_threshold = edge_hot_threshold(edges)
-    e = distinct_edges(edges)
     first = e.select("src", F.col("dst").alias("mid"))
     second = e.select(F.col("src").alias("mid"), "dst")
-    return salted_join(first, second, "mid", "src", hot_threshold).select("src", "mid", "dst")
+    return split_join(first, second, "mid", "src", "dst", task_share).select("src", "mid", "dst")
 
 
-def two_hop_pairs(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
-    return two_hop_walks(edges, hot_threshold).select("src", "dst").distinct()
+def two_hop_pairs(edges: DataFrame, task_share: int | None = None) -> DataFrame:
+    return two_hop_walks(stored_edges(edges), task_share).select("src", "dst").distinct()
 
 
 def hop_distances(edges: DataFrame) -> DataFrame:
-    ones = distinct_edges(edges).select("src", "dst", F.lit(1).alias("hops"))
-    twos = two_hop_pairs(edges).select("src", "dst", F.lit(2).alias("hops"))
+    e = stored_edges(edges)
+    ones = e.select("src", "dst", F.lit(1).alias("hops"))
+    twos = two_hop_walks(e).select("src", "dst", F.lit(2).alias("hops"))
     return ones.union(twos).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
 
 
-def trust_candidates(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+def trust_candidates(edges: DataFrame, task_share: int | None = None) -> DataFrame:
     """Pairs at directed distance exactly two (not self, not already trusted)."""
-    pairs = (two_hop_walks(edges, hot_threshold).where(F.col("src") != F.col("dst"))
+    e = stored_edges(edges)
+    pairs = (two_hop_walks(e, task_share).where(F.col("src") != F.col("dst"))
              .select("src", "dst").distinct())
-    return pairs.join(distinct_edges(edges), ["src", "dst"], "left_anti")
+    return pairs.join(e, ["src", "dst"], "left_anti")
 
 
-def candidate_path_counts(edges: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+def candidate_path_counts(edges: DataFrame, task_share: int | None = None) -> DataFrame:
     """Distinct intermediaries per candidate pair.  Edges are distinct, so
     each walk has its own middle user and a row count is a distinct count."""
-    counts = (two_hop_walks(edges, hot_threshold).where(F.col("src") != F.col("dst"))
+    e = stored_edges(edges)
+    counts = (two_hop_walks(e, task_share).where(F.col("src") != F.col("dst"))
               .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths")))
-    return counts.join(distinct_edges(edges), ["src", "dst"], "left_anti")
+    return counts.join(e, ["src", "dst"], "left_anti")
 
 
-def recommend_trust(edges: DataFrame, k: int = 10, hot_threshold: int | None = None) -> DataFrame:
+def recommend_trust(edges: DataFrame, k: int = 10, task_share: int | None = None) -> DataFrame:
     """The ``k`` smallest candidate ids per user, ascending.
 
     The per-user limit is a ranked window; Spark inserts a partial group limit
     before the shuffle, so at most ``k`` rows per user and map task move."""
     w = Window.partitionBy("src").orderBy("dst")
-    kept = (trust_candidates(edges, hot_threshold).withColumn("_r", F.row_number().over(w))
+    kept = (trust_candidates(edges, task_share).withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") <= k))
     return (kept.groupBy(F.col("src").alias("id"))
             .agg(F.sort_array(F.collect_list("dst")).alias("recommended")))
 
 
 def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int = 10,
-                                hot_threshold: int | None = None) -> DataFrame:
+                                task_share: int | None = None) -> DataFrame:
     """Per user, up to ``k`` distance-two candidates from the trusted set,
     most trusted first (in-degree desc, id desc).
 
     Only edges to trusted users can end such a walk, so the others are left out
     before the walks are built."""
-    from fourfold.operators.skew import salted_join
-    if hot_threshold is None:
-        hot_threshold = edge_hot_threshold(edges)
-    e = _materialize(distinct_edges(edges))
+    e = stored_edges(edges)
     trusted = top_trusted_fraction(edges, fraction).select(F.col("id").alias("dst"), "in_degree")
     w = Window.partitionBy("src").orderBy(F.desc("in_degree"), F.desc("dst"))
     first = e.select("src", F.col("dst").alias("mid"))
     second = e.join(trusted, "dst").select(F.col("src").alias("mid"), "dst", "in_degree")
-    pairs = (salted_join(first, second, "mid", "src", hot_threshold).where(F.col("src") != F.col("dst"))
+    pairs = (split_join(first, second, "mid", "src", "dst", task_share).where(F.col("src") != F.col("dst"))
              .select("src", "dst", "in_degree").distinct())
     return (pairs.join(e, ["src", "dst"], "left_anti")
             .withColumn("rank", F.row_number().over(w))
@@ -266,6 +259,12 @@ def recommend_trusted_reviewers(edges: DataFrame, fraction: float = 0.03, k: int
             .select(F.col("src").alias("id"), "rank", F.col("dst").alias("recommended"), "in_degree"))
 
 
+def neighbor_pairs(edges: DataFrame) -> DataFrame:
+    """Unordered pairs ``(a, b)`` of different users with an edge either way."""
+    e = clean_edges(edges).where(F.col("src") != F.col("dst"))
+    return e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
 def mutual_trust_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs of different users with edges both ways: each distinct
     edge votes for its unordered pair; two votes mean both directions."""
@@ -311,7 +310,7 @@ def approx_in_degree_quantiles(edges: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
             .select(F.col("p.q").alias("q"), F.col("p.value").cast("long").alias("value"), "n_users"))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def store_once(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's result by writing it to the session's
     shared checkpoint folder (reliable, survives the loss of an executor)."""
     from fourfold.session import checkpoint_root
@@ -336,7 +335,7 @@ class _Rounds:
         from pyspark import StorageLevel
         self.round += 1
         if self.round % CHECKPOINT_EVERY == 0:
-            out = _materialize(df)
+            out = store_once(df)
         else:
             out = df.persist(StorageLevel.MEMORY_AND_DISK)
         self.held.append(out)
@@ -369,7 +368,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     from pyspark import StorageLevel
     weighted = (e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w"))
                 .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    flags = _materialize(vertices.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")),
+    flags = store_once(vertices.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")),
                                        "id", "left")
                          .select("id", F.col("_has_out").isNull().alias("dangling")))
     counts = flags.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), True)).alias("d")).first()
@@ -398,7 +397,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
     rounds.release()
-    result = _materialize(ranks.select("id", "rank"))
+    result = store_once(ranks.select("id", "rank"))
     weighted.unpersist()
     return result
 
@@ -412,9 +411,9 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     checkpoint folder, and stops when no label changes.
     """
     e = distinct_edges(edges).where(F.col("src") != F.col("dst"))
-    und = _materialize(e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    und = store_once(e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                        .union(e.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
-    labels = _materialize(graph_vertices(edges).select("id", F.col("id").alias("component")))
+    labels = store_once(graph_vertices(edges).select("id", F.col("id").alias("component")))
     rounds = _Rounds()
     for _ in range(max_iter):
         pushed = (und.join(labels.select(F.col("id").alias("a"), "component"), "a")
@@ -436,7 +435,7 @@ def weak_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels
 
 
-def hop_distances_k(edges: DataFrame, k: int = 3, hot_threshold: int | None = None) -> DataFrame:
+def hop_distances_k(edges: DataFrame, k: int = 3, task_share: int | None = None) -> DataFrame:
     """Shortest directed distance for every pair within ``k`` steps.
 
     Breadth-first by frontier: the pairs first reached at step ``h`` are
@@ -444,20 +443,17 @@ def hop_distances_k(edges: DataFrame, k: int = 3, hot_threshold: int | None = No
     anti-join keyed by the pair.  Self pairs are never reported.  Each
     expansion joins on the frontier's last user, with hot users split.
     """
-    from fourfold.operators.skew import salted_join
-    if hot_threshold is None:
-        hot_threshold = edge_hot_threshold(edges)
-    e = distinct_edges(edges).where(F.col("src") != F.col("dst"))
+    e = store_once(distinct_edges(edges).where(F.col("src") != F.col("dst")))
     step = e.select(F.col("src").alias("mid"), F.col("dst").alias("_next"))
     reached = e.select("src", "dst", F.lit(1).alias("hops"))
     frontier = e
     for h in range(2, k + 1):
-        nxt = (salted_join(frontier.select("src", F.col("dst").alias("mid")), step, "mid", "src",
-                           hot_threshold)
+        nxt = (split_join(frontier.select("src", F.col("dst").alias("mid")), step, "mid", "src", "_next",
+                          task_share)
                .select("src", F.col("_next").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct()
                .join(reached.select("src", "dst"), ["src", "dst"], "left_anti"))
-        nxt = _materialize(nxt)
+        nxt = store_once(nxt)
         reached = reached.unionByName(nxt.select("src", "dst", F.lit(h).alias("hops")))
         frontier = nxt
     return reached

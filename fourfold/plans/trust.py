@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import graph
+from fourfold.operators import clustering, graph, holdout, reach
 from fourfold.session import work_dir
 from fourfold.sources.reports import read_edges, read_report, write_report
 from fourfold.sources.tables import trust_edges
@@ -140,6 +140,24 @@ def trust_hub_report(spark: SparkSession, base: str) -> DataFrame:
     return graph.hub_report(trust_edges(spark, base), 0.002)
 
 
+def trust_clustering(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each user's neighbours are neighbours of each other, to spot rings."""
+    return clustering.trust_clustering(trust_edges(spark, base))
+
+
+def hops_to_paid_reviewers(spark: SparkSession, base: str) -> DataFrame:
+    """Trust steps from each user to each of the 50 most trusted reviewers it can reach."""
+    edges = trust_edges(spark, base)
+    top = [row["id"] for row in graph.top_k(graph.in_degrees(edges), "in_degree", TOP_K).collect()]
+    return (reach.hops_to_targets(edges, top, work_dir(spark, "hops_to_paid_reviewers"))
+            .withColumnRenamed("target", "reviewer"))
+
+
+def recommendation_holdout_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many hidden trust edges three rankings of recommendations find."""
+    return holdout.recommendation_holdout(trust_edges(spark, base), RECOMMENDATIONS)
+
+
 def _skipped_rows(edges: DataFrame) -> DataFrame:
     return edges.agg(F.count(F.when(F.col("src").isNull() | F.col("dst").isNull(), True))
                      .alias("n_skipped"))
@@ -286,3 +304,46 @@ LEFT JOIN fan_in fi ON fi.id = i.id
 LEFT JOIN fan_out fo ON fo.id = i.id
 WHERE i.in_degree >= 0.002 * (SELECT n FROM total)
 """
+TRUST_CLUSTERING_SQL = "WITH" + EDGES_CTE + """,
+nb AS (SELECT src AS a, dst AS b FROM de WHERE src <> dst UNION SELECT dst, src FROM de WHERE src <> dst),
+sizes AS (SELECT a AS id, count(*) AS n FROM nb GROUP BY a),
+closed AS (
+  SELECT x.a AS id, count(*) AS n FROM nb x JOIN nb y ON x.a = y.a AND x.b < y.b
+  WHERE EXISTS (SELECT 1 FROM nb z WHERE z.a = x.b AND z.b = y.b) GROUP BY x.a
+)
+SELECT v.id, coalesce(s.n, 0) AS n_neighbors, coalesce(c.n, 0) AS n_triangles,
+       CASE WHEN s.n > 1 THEN 2.0 * coalesce(c.n, 0) / (s.n * (s.n - 1)) ELSE 0.0 END::DOUBLE AS clustering
+FROM v LEFT JOIN sizes s ON s.id = v.id LEFT JOIN closed c ON c.id = v.id
+"""
+RECOMMENDATION_HOLDOUT_SQL = """
+WITH e AS (
+  SELECT DISTINCT src, dst, (((src % 5) + 5) % 5 + ((dst % 5) + 5) % 5) IN (0, 5) AS hidden
+  FROM trust_edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+),
+known AS (SELECT src, dst FROM e WHERE NOT hidden),
+hidden AS (SELECT src, dst FROM e WHERE hidden),
+cand AS (
+  SELECT a.src, b.dst, count(*) AS paths FROM known a JOIN known b ON a.dst = b.src
+  WHERE a.src <> b.dst AND a.src IN (SELECT src FROM hidden)
+    AND NOT EXISTS (SELECT 1 FROM known k WHERE k.src = a.src AND k.dst = b.dst)
+  GROUP BY a.src, b.dst
+),
+scored AS (SELECT c.*, (SELECT count(*) FROM known k WHERE k.dst = c.dst) AS trusted FROM cand c),
+ranked AS (
+  SELECT 'smallest_id' AS ranking, src, dst, row_number() OVER (PARTITION BY src ORDER BY dst) AS r FROM scored
+  UNION ALL
+  SELECT 'most_paths', src, dst, row_number() OVER (PARTITION BY src ORDER BY paths DESC, dst DESC) FROM scored
+  UNION ALL
+  SELECT 'most_trusted', src, dst, row_number() OVER (PARTITION BY src ORDER BY trusted DESC, dst DESC) FROM scored
+),
+found AS (
+  SELECT r.ranking, count(*) AS n, count(h.src) AS hits
+  FROM ranked r LEFT JOIN hidden h ON h.src = r.src AND h.dst = r.dst WHERE r <= 10 GROUP BY r.ranking
+),
+totals AS (SELECT count(DISTINCT src) AS users, count(*) AS n FROM hidden)
+SELECT x.ranking, t.users AS n_users, t.n AS n_hidden, coalesce(f.n, 0) AS n_recommended, coalesce(f.hits, 0) AS n_hits,
+       CASE WHEN f.n > 0 THEN f.hits / f.n ELSE 0.0 END::DOUBLE AS precision,
+       CASE WHEN t.n > 0 THEN coalesce(f.hits, 0) / t.n ELSE 0.0 END::DOUBLE AS recall
+FROM (SELECT unnest(['smallest_id', 'most_paths', 'most_trusted']) AS ranking) x
+CROSS JOIN totals t LEFT JOIN found f ON f.ranking = x.ranking
+"""

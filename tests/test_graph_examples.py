@@ -170,5 +170,5 @@ def test_trusted_reviewers_same_with_every_key_split(spark):
     pairs = [(rnd.randint(1, 30), rnd.randint(1, 30)) for _ in range(150)] + [(i, 50) for i in range(1, 30)]
     e = edges_df(spark, pairs)
     plain = rows(graph.recommend_trusted_reviewers(e, 0.2, 3), "id", "rank", "recommended", "in_degree")
-    split = rows(graph.recommend_trusted_reviewers(e, 0.2, 3, hot_threshold=1), "id", "rank", "recommended", "in_degree")
+    split = rows(graph.recommend_trusted_reviewers(e, 0.2, 3, task_share=1), "id", "rank", "recommended", "in_degree")
     assert plain == split and plain

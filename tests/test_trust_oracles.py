@@ -33,6 +33,8 @@ CASES = [
     (trust.trust_recommend_job, trust.TRUST_RECOMMEND_JOB_SQL),
     (trust.hop_distances_k, trust.HOP_DISTANCES_K_SQL),
     (trust.trust_hub_report, trust.TRUST_HUB_REPORT_SQL),
+    (trust.trust_clustering, trust.TRUST_CLUSTERING_SQL),
+    (trust.recommendation_holdout_job, trust.RECOMMENDATION_HOLDOUT_SQL),
 ]
 
 
