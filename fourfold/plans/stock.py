@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import series
+from fourfold.operators import calendar, series
 from fourfold.session import work_dir
 from fourfold.sources import prices as price_io
-from fourfold.sources.tables import stock_quotes
+from fourfold.sources.tables import market_calendar, stock_quotes
 
 FORECAST_WINDOW = 7
 CHART_YEAR = 2019
@@ -88,6 +88,22 @@ def quote_gap_report(spark: SparkSession, base: str) -> DataFrame:
     return series.quote_gap_report(stock_quotes(spark, base))
 
 
+def quote_delivery_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per market day, how many of the listed symbols delivered a quote."""
+    return calendar.delivery_by_day(stock_quotes(spark, base), calendar.settle_calendar(market_calendar(spark, base)))
+
+
+def next_day_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's expected return on the next market day, for which no price exists yet."""
+    return calendar.next_day_forecast(load_returns(spark, base), calendar.settle_calendar(market_calendar(spark, base)),
+                                      FORECAST_WINDOW)
+
+
+def market_beta(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each symbol moves with the whole market."""
+    return calendar.market_beta(load_returns(spark, base))
+
+
 def stock_returns_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Settle deliveries, drop unusable closes, compute returns and store them
     partitioned by symbol.  Returns the stored series read back."""
@@ -290,3 +306,37 @@ SELECT s.symbol, s.first_date, s.last_date,
          AS missing_days
 FROM spans s
 """
+CALENDAR_CTE = """
+calendar AS (SELECT market_date, arg_max(is_open, published_at) AS is_open FROM market_calendar GROUP BY market_date)
+"""
+QUOTE_DELIVERY_BY_DAY_SQL = "WITH" + CALENDAR_CTE + """,
+lives AS (SELECT symbol, min(trade_date) AS a, max(trade_date) AS b FROM stock_quotes GROUP BY symbol),
+delivered AS (SELECT trade_date, count(DISTINCT symbol) AS n FROM stock_quotes GROUP BY trade_date),
+days AS (
+  SELECT market_date AS d FROM calendar WHERE is_open AND market_date BETWEEN (SELECT min(a) FROM lives)
+                                                                          AND (SELECT max(b) FROM lives)
+  UNION SELECT trade_date FROM delivered
+),
+counted AS (
+  SELECT d AS market_date, coalesce(c.is_open, false) AS is_open,
+         (SELECT count(*) FROM lives WHERE d BETWEEN a AND b) AS n_listed, coalesce(q.n, 0) AS n_delivered
+  FROM days LEFT JOIN calendar c ON c.market_date = d LEFT JOIN delivered q ON q.trade_date = d
+)
+SELECT *, CASE WHEN is_open THEN n_listed - n_delivered ELSE 0 END AS n_missing FROM counted
+"""
+NEXT_DAY_FORECAST_SQL = "WITH" + SETTLED_PRICES_CTE + "," + CALENDAR_CTE + """,
+latest AS (
+  SELECT symbol, trade_date, daily_return, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS back
+  FROM returns
+)
+SELECT symbol, max(trade_date) AS last_date,
+       (SELECT min(market_date) FROM calendar c WHERE c.is_open AND c.market_date > max(l.trade_date)) AS forecast_date,
+       sum(daily_return) / 7 AS forecast
+FROM latest l WHERE back <= 6 GROUP BY symbol HAVING count(*) = 6
+"""
+MARKET_BETA_SQL = "WITH" + SETTLED_PRICES_CTE + """,
+market AS (SELECT trade_date, avg(daily_return) AS m FROM returns GROUP BY trade_date)
+SELECT symbol, count(*) AS n_days, CASE WHEN max(m) > min(m) THEN covar_pop(daily_return, m) / var_pop(m) END AS beta,
+       CASE WHEN max(m) > min(m) AND max(daily_return) > min(daily_return) THEN corr(daily_return, m) END AS correlation
+FROM returns r JOIN market USING (trade_date) GROUP BY symbol
+"""

@@ -1,4 +1,4 @@
-"""Readers for the six raw tables the jobs start from.
+"""Readers for the seven raw tables the jobs start from.
 
 Each table is one Parquet dataset under a base folder.  Readers select the
 columns a job needs, so the scan reads only those (column pruning) and any
@@ -35,6 +35,10 @@ def stock_quotes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stock_quotes")
 
 
+def market_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "market_calendar")
+
+
 def listing_pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "listing_pages")
 

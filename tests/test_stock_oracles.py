@@ -23,6 +23,9 @@ CASES = [
     (stock.quotes_latest_upsert, stock.QUOTES_LATEST_UPSERT_SQL),
     (stock.stock_returns_job, stock.STOCK_RETURNS_JOB_SQL),
     (stock.stock_forecast_job, stock.STOCK_FORECAST_JOB_SQL),
+    (stock.quote_delivery_by_day, stock.QUOTE_DELIVERY_BY_DAY_SQL),
+    (stock.next_day_forecast_job, stock.NEXT_DAY_FORECAST_SQL),
+    (stock.market_beta, stock.MARKET_BETA_SQL),
 ]
 
 
