@@ -18,6 +18,7 @@ from fourfold.functions.csv_record import is_decimal
 from fourfold.operators.feed import band
 from fourfold.sources.commit import write_once
 from fourfold.sources.feed_files import FEED_SCHEMA
+from fourfold.sources.stored import read_last_batch
 from fourfold.streaming.monitor import MAX_FILE_AGE
 
 
@@ -58,5 +59,4 @@ def start_csv_band_monitor(spark: SparkSession, watch_dir: str, state_dir: str,
 
 def csv_band_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Totals as of the newest batch."""
-    from fourfold.streaming.monitor import latest_per_batch
-    return latest_per_batch(spark, f"{state_dir}/totals", "band string, n long")
+    return read_last_batch(spark, f"{state_dir}/totals", "band string, n long")

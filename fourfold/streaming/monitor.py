@@ -10,9 +10,9 @@ Every micro-batch goes through :class:`FeedMonitor.process`, which writes
 small per-batch partial results under ``<state>/<output>/batch_id=<n>``.
 A batch re-run after a failure keeps any output its earlier attempt
 completed (write-once folders), and the stream's checkpoint records which
-files each batch took, so totals are exactly-once across restarts.  Each batch
-with new files also writes the totals so far: its own counts added to those of
-the batch before.
+files each batch took, so totals are exactly-once across restarts.  Whatever runs
+on over the batches (totals, numbers of files, latest crawl time) is written by each
+batch as it stands, so the next one reads the folder of one batch and no more.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fourfold.functions.numeric import utc_hour_start
 from fourfold.operators import feed
 from fourfold.sources.commit import write_once
-from fourfold.sources.stored import read_if_stored
+from fourfold.sources.stored import batch_path, read_batch_before, read_if_stored, read_last_batch
 
 FEED_LINE_SCHEMA = ("file_name string, line_no int, line string, "
                     "crawled_at timestamp, landed_at timestamp")
 LATE_DELAY_MICROS = 3_600_000_000
 # The file source forgets files older than this; a landed file must count whatever its date.
 MAX_FILE_AGE = "36500d"
+TOTALS_SCHEMA = "band string, n long, landed_at timestamp"
 
 
 def read_feed_stream(spark: SparkSession, watch_dir: str,
@@ -59,7 +60,7 @@ class FeedMonitor:
         return f"{self.state_dir.rstrip('/')}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        write_once(df, f"{self.path(name)}/batch_id={batch_id}")
+        write_once(df, batch_path(self.path(name), batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -71,7 +72,7 @@ class FeedMonitor:
                 self._write(lines.where(F.col("reason") != "valid")
                             .select("file_name", "line_no", "reason", "line"), "quarantine", batch_id)
             if "bands" in self.outputs:
-                self._bands(spark, valid, batch_id)
+                self._bands(spark, lines, valid, batch_id)
             if "files" in self.outputs:
                 self._file_counts(spark, lines, valid, batch_id)
             if "hourly" in self.outputs:
@@ -82,24 +83,18 @@ class FeedMonitor:
             lines.unpersist()
 
     # -- counts of the batch, and totals so far ------------------------------
-    def _bands(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+    def _bands(self, spark: SparkSession, lines: DataFrame, valid: DataFrame, batch_id: int) -> None:
         counts = valid.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
         self._write(counts, "bands", batch_id)
-        before = self._totals(spark, batch_id)
-        self._write(before.union(counts).groupBy("band").agg(F.sum("n").alias("n")), "totals", batch_id)
-
-    def _totals(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Totals as written by the last batch, or the last one before a given batch."""
-        totals = read_if_stored(spark, self.path("totals"), "band string, n long, batch_id long")
-        if before is not None:
-            totals = totals.where(F.col("batch_id") < before)
-        last = totals.agg(F.max("batch_id")).first()[0]
-        return totals.where(F.col("batch_id") == F.lit(last)).select("band", "n")
+        before = read_batch_before(spark, self.path("totals"), TOTALS_SCHEMA, batch_id).select("band", "n")
+        landed = lines.agg(F.max("landed_at").alias("landed_at"))
+        self._write(before.union(counts).groupBy("band").agg(F.sum("n").alias("n")).join(F.broadcast(landed)),
+                    "totals", batch_id)
 
     # -- counts per landed file, numbered in landing order -----------------
     def _file_counts(self, spark: SparkSession, lines: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        before = read_if_stored(spark, self.path("file_ledger"), "n_files long, batch_id long")
-        offset = before.where(F.col("batch_id") < batch_id).agg(F.sum("n_files")).first()[0] or 0
+        before = read_batch_before(spark, self.path("file_ledger"), "n_files long", batch_id).first()
+        offset = before["n_files"] if before else 0
         files = lines.select("file_name", "landed_at").distinct()
         # Files of one micro-batch (bounded by maxFilesPerTrigger) numbered
         # after all files of earlier batches.
@@ -109,12 +104,12 @@ class FeedMonitor:
                   .join(numbered, "file_name")
                   .select(F.col("file_seq").cast("long"), "file_name", "band", "n"))
         self._write(counts, "file_counts", batch_id)
-        self._write(files.agg(F.count(F.lit(1)).alias("n_files")), "file_ledger", batch_id)
+        self._write(files.agg((F.count(F.lit(1)) + F.lit(offset)).alias("n_files")), "file_ledger", batch_id)
 
     # -- hourly counts with the landing-order lateness rule -----------------
     def _hourly(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
-        marks = read_if_stored(spark, self.path("crawl_marks"), "max_crawled timestamp, batch_id long")
-        prior = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_crawled")).first()[0]
+        mark = read_batch_before(spark, self.path("crawl_marks"), "max_crawled timestamp", batch_id).first()
+        prior = mark["max_crawled"] if mark else None
         per_landing = valid.groupBy("landed_at").agg(F.max("crawled_at").alias("m"))
         earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
         prior_col = F.lit(prior).cast("timestamp")
@@ -127,7 +122,7 @@ class FeedMonitor:
         hourly = (counted.groupBy(utc_hour_start(F.col("crawled_at")).alias("hour_start"), "band")
                   .agg(F.count(F.lit(1)).alias("n")))
         self._write(hourly, "hourly", batch_id)
-        self._write(valid.agg(F.max("crawled_at").alias("max_crawled")), "crawl_marks", batch_id)
+        self._write(valid.agg(F.greatest(F.max("crawled_at"), prior_col).alias("max_crawled")), "crawl_marks", batch_id)
 
     # -- latest price per SKU -----------------------------------------------
     def _latest(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
@@ -146,12 +141,13 @@ class FeedMonitor:
     # -- results ---------------------------------------------------------------
     def band_totals(self, spark: SparkSession) -> DataFrame:
         """Current totals per band: ``(band, n)``."""
-        return self._totals(spark)
+        return read_last_batch(spark, self.path("totals"), TOTALS_SCHEMA).select("band", "n")
 
     def totals_log(self, spark: SparkSession) -> DataFrame:
-        """Totals as they stood after each micro-batch: ``(batch_id, band, n)``."""
-        log = read_if_stored(spark, self.path("totals"), "band string, n long, batch_id long")
-        return log.select("batch_id", "band", "n")
+        """Totals as they stood after each micro-batch: ``(batch_id, band, n, landed_at)``,
+        with the landing time of the batch's latest file."""
+        log = read_if_stored(spark, self.path("totals"), f"{TOTALS_SCHEMA}, batch_id long")
+        return log.select("batch_id", "band", "n", "landed_at")
 
     def batch_band_counts(self, spark: SparkSession) -> DataFrame:
         """Counts per band within each micro-batch: ``(batch_id, band, n)``."""
@@ -204,12 +200,5 @@ def approx_distinct_skus_query(spark: SparkSession, watch_dir: str, state_dir: s
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_per_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch in a ``batch_id=<n>`` folder set."""
-    parts = read_if_stored(spark, path, f"{schema}, batch_id long")
-    last = parts.agg(F.max("batch_id")).first()[0]
-    return parts.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-
 def latest_estimate(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_per_batch(spark, f"{state_dir}/estimate", "n_skus_est long")
+    return read_last_batch(spark, f"{state_dir}/estimate", "n_skus_est long")

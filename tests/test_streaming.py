@@ -4,10 +4,13 @@ lateness rule and the SKU table."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from fourfold.streaming.monitor import FEED_LINE_SCHEMA, FeedMonitor, read_feed_stream
+from fourfold.streaming.price_drops import read_price_alerts, start_price_alerts
 
 T0 = dt.datetime(2020, 11, 1, 12, 0, 0)
 
@@ -94,3 +97,52 @@ def test_csv_monitor_resumes_from_checkpoint(spark, scratch):
     start_csv_band_monitor(spark, f"{watch}/*", state).awaitTermination()
     start_csv_band_monitor(spark, f"{watch}/*", state).awaitTermination()
     assert {r["band"]: r["n"] for r in csv_band_totals(spark, state).collect()} == {"at_or_above": 2, "below": 1}
+
+
+def test_a_batch_reads_no_folder_but_the_one_before(spark, scratch):
+    """Totals go on when the folders of earlier batches are out of reach."""
+    watch, state = f"{scratch}/watched", f"{scratch}/state"
+    monitor = FeedMonitor(state, outputs=("bands", "files", "hourly"))
+    for i in range(3):
+        land(spark, watch, f"{i}.csv", [f"{i},a,{100 * i}"], T0 + dt.timedelta(hours=i))
+        if i == 2:
+            for name in ("totals", "file_ledger", "crawl_marks"):
+                os.rename(f"{state}/{name}/batch_id=0", f"{scratch}/{name}-0")
+        run(spark, monitor, watch, state)
+    assert totals(spark, monitor) == {"below": 1, "at_or_above": 2}
+    assert sorted(r["batch_id"] for r in monitor.file_band_counts(spark).collect()) == [0, 1, 2]
+    log = {(r["batch_id"], r["band"]): (r["n"], r["landed_at"]) for r in monitor.totals_log(spark).collect()}
+    assert log == {(1, "below"): (1, T0 + dt.timedelta(hours=1)), (1, "at_or_above"): (1, T0 + dt.timedelta(hours=1)),
+                   (2, "below"): (1, T0 + dt.timedelta(hours=2)), (2, "at_or_above"): (2, T0 + dt.timedelta(hours=2))}
+
+
+@pytest.mark.parametrize("files_per_trigger,restarts", [(1, True), (10, False)])
+def test_price_drops_do_not_depend_on_triggers_or_restarts(spark, scratch, files_per_trigger, restarts):
+    rnd = random.Random(7)
+    watch, state = f"{scratch}/watched", f"{scratch}/state"
+    last, expected = {}, []
+    for i in range(5):
+        # Made-up lines: few products, equal prices, a bad line, and a line that is there twice.
+        lines = [f"{rnd.choice('ab')},t{i}{j},{rnd.choice([5, 9.5, 20])}" for j in range(6)] + ["a,no price,--"]
+        landed = T0 + dt.timedelta(minutes=i)
+        rows = [(f"f{i}", j + 1, line, landed, landed) for j, line in enumerate(lines)]
+        spark.createDataFrame(rows + rows[:2], FEED_LINE_SCHEMA).coalesce(1).write.parquet(f"{watch}/{i}")
+        for j, line in enumerate(lines[:-1]):
+            sku, title, price = line.split(",")
+            if sku in last and float(price) < last[sku]:
+                expected.append((f"f{i}", j + 1, sku, title, last[sku], float(price), landed))
+            last[sku] = float(price)
+        if restarts or i == 4:
+            start_price_alerts(read_feed_stream(spark, f"{watch}/*", files_per_trigger), state).awaitTermination()
+    start_price_alerts(read_feed_stream(spark, f"{watch}/*"), state).awaitTermination()
+    assert expected and sorted(tuple(r) for r in read_price_alerts(spark, state).collect()) == sorted(expected)
+
+
+def test_a_file_that_lands_again_gives_no_second_alert(spark, scratch):
+    watch, state = f"{scratch}/watched", f"{scratch}/state"
+    assert read_price_alerts(spark, state).count() == 0
+    land(spark, watch, "1", ["7,x,50", "7,x,40"], T0)
+    start_price_alerts(read_feed_stream(spark, f"{watch}/*"), state).awaitTermination()
+    spark.read.parquet(f"{watch}/1").write.parquet(f"{watch}/1-again")
+    start_price_alerts(read_feed_stream(spark, f"{watch}/*"), state).awaitTermination()
+    assert [(r["previous_price"], r["price"]) for r in read_price_alerts(spark, state).collect()] == [(50.0, 40.0)]
