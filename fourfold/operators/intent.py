@@ -17,11 +17,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions.csv_record import is_decimal
+from fourfold.operators.ranking import equal_groups, place_rows
 from fourfold.sources.tables import TAG_COLUMNS
 
 NUM_FEATURES = 262_144
@@ -90,12 +92,10 @@ def hash_features(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS,
                     F.col("_v.features.values").alias("values")))
 
 
-def classifier_pipeline(tags: Sequence[str] = TAG_COLUMNS, num_features: int = NUM_FEATURES,
-                        max_iter: int = 100, reg_param: float = 0.0) -> tuple[Pipeline, LogisticRegression]:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                            regParam=reg_param, elasticNetParam=0.0, fitIntercept=True, threshold=0.5,
-                            aggregationDepth=3)
-    return Pipeline(stages=[hasher(tags, num_features), lr]), lr
+def regression(max_iter: int = 100, reg_param: float = 0.0) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
+                              regParam=reg_param, elasticNetParam=0.0, fitIntercept=True, threshold=0.5,
+                              aggregationDepth=3)
 
 
 def as_text_features(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS) -> DataFrame:
@@ -117,7 +117,7 @@ def fit_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION)
 
 def train_classifier(train: DataFrame, tags: Sequence[str] = TAG_COLUMNS,
                      num_features: int = NUM_FEATURES) -> PipelineModel:
-    pipeline, _ = classifier_pipeline(tags, num_features)
+    pipeline = Pipeline(stages=[hasher(tags, num_features), regression()])
     data = fit_layout(as_text_features(train, tags).select("label", *tags)).cache()
     try:
         return pipeline.fit(data)
@@ -131,6 +131,55 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id",),
     return scored.select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
+def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id",),
+          tags: Sequence[str] = TAG_COLUMNS) -> DataFrame:
+    """``keep`` and ``score``, the model's probability of label 1."""
+    scored = model.transform(as_text_features(df, tags))
+    return scored.select(*keep, F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)).alias("score"))
+
+
+def lift_report(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """``(decile, n_users, n_interested, min_score, max_score, lift)`` for equal groups of
+    ``scored`` rows ``(id, label, score)``, highest scores first.
+
+    ``lift`` compares a group's share of label 1 with that of all rows; it is 0 if no row
+    has label 1.
+    """
+    placed = place_rows(scored.select("score", "id", "label"), F.desc("score"), F.col("id"), F.col("label"))
+    total = placed.agg(F.count(F.lit(1)).alias("_rows"), F.count(F.when(F.col("label") == 1, True)).alias("_interested"))
+    share = F.col("n_interested") / F.col("n_users")
+    return (placed.join(F.broadcast(total))
+            .groupBy(equal_groups(F.col("place"), F.col("_rows"), groups).alias("decile"), "_rows", "_interested")
+            .agg(F.count(F.lit(1)).alias("n_users"), F.count(F.when(F.col("label") == 1, True)).alias("n_interested"),
+                 F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+            .withColumn("lift", F.when(F.col("_interested") > 0, share / (F.col("_interested") / F.col("_rows"))).otherwise(0.0))
+            .drop("_rows", "_interested"))
+
+
+def drift_report(trained_on: DataFrame, to_score: DataFrame, tags: Sequence[str] = TAG_COLUMNS) -> DataFrame:
+    """``(tag, distance, n_unseen)``: how far the values of each tag differ between two tables.
+
+    ``distance`` is half the sum of the differences between the shares of each value: 0 for
+    equal shares, 1 for no value in common, null if a table has no rows.  Values are exact
+    texts, and null is one of them.  ``n_unseen`` counts rows to score whose text no
+    training row has.
+    """
+    def values(df: DataFrame, old: int) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(t).alias("tag"), F.col(t).cast("string").alias("value")) for t in tags]))
+        return df.select(cells.alias("c")).select("c.tag", "c.value", F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+
+    counts = (values(trained_on, 1).unionAll(values(to_score, 0)).groupBy("tag", "value")
+              .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    # Every row has one cell for each tag, so the counts of a tag add up to the rows.
+    of_tag = Window.partitionBy("tag")
+    differ = F.abs(F.try_divide("old", F.sum("old").over(of_tag)) - F.try_divide("new", F.sum("new").over(of_tag)))
+    unseen = F.when((F.col("old") == 0) & F.col("value").isNotNull(), F.col("new")).otherwise(0)
+    found = (counts.select("tag", differ.alias("differ"), unseen.alias("unseen")).groupBy("tag")
+             .agg((F.sum("differ") / 2).alias("distance"), F.sum("unseen").alias("n_unseen")))
+    names = trained_on.sparkSession.createDataFrame([(t,) for t in tags], "tag string")
+    return names.join(found, "tag", "left").select("tag", "distance", F.coalesce("n_unseen", F.lit(0)).alias("n_unseen"))
+
+
 def classification_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Accuracy and per-class precision, recall and F1 for classes 1 and 0;
     every zero denominator gives 0.  One aggregation, then two rows."""
@@ -158,31 +207,41 @@ def tune_classifier(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS, num_featur
                     max_iters: Sequence[int] = MAX_ITER_GRID, reg_params: Sequence[float] = REG_PARAM_GRID,
                     folds: int = 3, seed: int = SEED, parallelism: int = 3) -> CrossValidatorModel:
     """Cross-validate the L2 grid with folds from a seeded hash of the id,
-    ranked by weighted F1; the best setting is refitted on all rows."""
-    pipeline, lr = classifier_pipeline(tags, num_features)
+    ranked by weighted F1; the best setting is refitted on all rows.
+
+    The tags are hashed once, before all fits; :func:`tuned_pipeline` puts the hashing in
+    front of the fitted model again."""
+    lr = regression()
     grid = (ParamGridBuilder().addGrid(lr.maxIter, list(max_iters))
             .addGrid(lr.regParam, list(reg_params)).build())
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="f1"),
                         numFolds=folds, foldCol=FOLD_COL, parallelism=parallelism, seed=seed)
-    data = fit_layout(with_folds(as_text_features(df, tags).select("id", "label", *tags), folds, seed)).cache()
+    users = with_folds(as_text_features(df, tags), folds, seed)
+    data = fit_layout(hasher(tags, num_features).transform(users).select("label", FOLD_COL, "features")).cache()
     try:
         return cv.fit(data)
     finally:
         data.unpersist()
 
 
+def tuned_pipeline(cv_model: CrossValidatorModel, tags: Sequence[str] = TAG_COLUMNS,
+                   num_features: int = NUM_FEATURES) -> PipelineModel:
+    """The best model of a search, from tag columns to predictions."""
+    return PipelineModel([hasher(tags, num_features), cv_model.bestModel])
+
+
 def grid_scores(cv_model: CrossValidatorModel) -> list[tuple[float, int, float]]:
     """(reg_param, max_iter, mean weighted F1) for every grid point."""
     out = []
-    est = cv_model.getEstimator().getStages()[-1]
+    est = cv_model.getEstimator()
     for params, metric in zip(cv_model.getEstimatorParamMaps(), cv_model.avgMetrics):
         out.append((float(params[est.regParam]), int(params[est.maxIter]), float(metric)))
     return out
 
 
 def best_params(cv_model: CrossValidatorModel) -> tuple[float, int]:
-    lr = cv_model.bestModel.stages[-1]
+    lr = cv_model.bestModel
     return float(lr.getRegParam()), int(lr.getMaxIter())
 
 

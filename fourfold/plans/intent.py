@@ -54,21 +54,29 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
     return intent.classification_metrics(pred)
 
 
-def _holdout(spark: SparkSession, base: str) -> DataFrame:
+def _holdout(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
+    """A model fitted on the training part, and the rows held out."""
     split = intent.with_split(_labelled(spark, base))
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    model = intent.train_classifier(train)
-    return intent.predict(model, test, keep=("id", "label"))
+    return intent.train_classifier(split.where(F.col("part") == "train")), split.where(F.col("part") == "test")
 
 
 def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
-    return _holdout(spark, base)
+    return intent.predict(*_holdout(spark, base), keep=("id", "label"))
 
 
 def intent_holdout_eval_job(spark: SparkSession, base: str) -> DataFrame:
     """80/20 split by id hash, fit on 80, metrics per class on 20."""
-    return intent.classification_metrics(_holdout(spark, base))
+    return intent.classification_metrics(predict_holdout(spark, base))
+
+
+def intent_lift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Interested users per tenth of the hold-out, from the highest to the lowest score."""
+    return intent.lift_report(intent.score(*_holdout(spark, base), keep=("id", "label")))
+
+
+def intent_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far the users to be scored differ from those the model is trained on, tag by tag."""
+    return intent.drift_report(_labelled(spark, base), user_tag_visits_new(spark, base).distinct())
 
 
 def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +110,7 @@ def intent_tune_job(spark: SparkSession, base: str, model_path: str | None = Non
     existing path) and report its settings and score."""
     model_path = model_path or work_dir(spark, "intent_tune") + "/model"
     cv = intent.tune_classifier(_labelled(spark, base))
-    intent.save_model(cv.bestModel, model_path)
+    intent.save_model(intent.tuned_pipeline(cv), model_path)
     reg, it = intent.best_params(cv)
     score = max(s for _, _, s in intent.grid_scores(cv))
     return spark.createDataFrame([(reg, it, score)], "reg_param double, max_iter int, mean_weighted_f1 double")
@@ -179,3 +187,12 @@ SELECT CAST(cls AS INTEGER) AS label, accuracy, precision, recall,
        CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
 FROM r
 """
+INTENT_DRIFT_REPORT_SQL = "WITH" + CLEAN_CTE + ", cells AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS tag, {c} AS value, 1 AS old, 0 AS new FROM labelled WHERE label IS NOT NULL UNION ALL "
+    f"SELECT '{c}', {c}, 0, 1 FROM (SELECT DISTINCT * FROM user_tag_visits_new)" for c in TAG_COLUMNS) + """),
+counts AS (SELECT tag, value, sum(old) AS old, sum(new) AS new FROM cells GROUP BY tag, value),
+rows AS (SELECT sum(old) AS old, sum(new) AS new FROM counts WHERE tag = 'contest')
+SELECT tag, sum(abs(c.old / r.old - c.new / r.new)) / 2 AS distance,
+       CAST(sum(CASE WHEN c.old = 0 AND value IS NOT NULL THEN c.new ELSE 0 END) AS BIGINT) AS n_unseen
+FROM counts c CROSS JOIN rows r GROUP BY tag
+"""

@@ -1,7 +1,7 @@
 """The visit feature table as CSV with a header: every column text, no index.
 
-Written with whitespace kept and empty strings quoted, so nulls and empty
-texts stay distinct and every value reads back unchanged.
+Written with whitespace kept, quotes doubled and empty strings quoted, so nulls and
+empty texts stay distinct and every value reads back unchanged, line breaks included.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ NULL_MARKER = "\u0000null\u0000"
 
 def write_feature_table(df: DataFrame, path: str) -> None:
     (df.select(*[F.col(c).cast("string") for c in df.columns])
-     .write.option("header", True)
+     .write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').csv(path))
 
@@ -28,7 +28,7 @@ def read_feature_table(spark: SparkSession, path: str, columns=FEATURE_COLUMNS)
     # Unquoted empty fields are nulls; a quoted "" is an empty text.  A
     # sentinel null marker keeps the two apart when parsing.
     raw = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-           .option("nullValue", NULL_MARKER).option("emptyValue", "")
+           .option("multiLine", True).option("escape", '"').option("nullValue", NULL_MARKER).option("emptyValue", "")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return raw.select(F.col("id").cast("bigint").alias("id"), *[c for c in columns if c != "id"])

@@ -7,13 +7,26 @@ filters on either prunes whole folders instead of scanning them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The folder name that Spark gives to an empty text.
+EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 RETURNS_SCHEMA = "trade_date date, daily_return double, symbol string"
 FORECAST_SCHEMA = "symbol string, trade_date date, actual double, forecast double, year int"
 
 
+def _decoded(name: Column) -> Column:
+    """A file name as it was before its odd characters became ``%`` and two digits."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_symbol() -> Column:
+    """The symbol column of a stored series.  No symbol is null there, so one that comes
+    back as null was an empty text."""
+    return F.coalesce(F.col("symbol"), F.lit("")).alias("symbol")
+
+
 def read_prices_csv(spark: SparkSession, path: str, date_index: int = 0, close_index: int = 4,
                     price_type: str = "double", symbol_folders: bool = False) -> DataFrame:
     """Headerless CSV quote files, one stock per file: the date and close
@@ -24,9 +37,11 @@ def read_prices_csv(spark: SparkSession, path: str, date_index: int = 0, close_i
     date_col = raw.columns[date_index]
     close_col = raw.columns[close_index]
     if symbol_folders:
-        symbol = F.regexp_extract(F.col("_metadata.file_path"), r"/symbol=([^/]*)/[^/]*$", 1)
+        # Spark's own encoding of folder names lies below that of the path.
+        folder = _decoded(_decoded(F.regexp_extract(F.col("_metadata.file_path"), r"/symbol=([^/]*)/[^/]*$", 1)))
+        symbol = F.when(folder == EMPTY_FOLDER, "").otherwise(folder)
     else:
-        symbol = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+        symbol = F.regexp_extract(_decoded(F.col("_metadata.file_name")), r"(?s)^(.*?)(\.[^.]*)?$", 1)
     close = F.col(close_col).cast(price_type)
     if price_type != "double":
         close = close.cast("double")
@@ -61,7 +76,7 @@ def read_returns(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     if fmt != "text":
         return (spark.read.schema(RETURNS_SCHEMA).parquet(path)
-                .select("symbol", "trade_date", "daily_return"))
+                .select(_folder_symbol(), "trade_date", "daily_return"))
     lines = spark.read.schema("value string, symbol string").text(path)
     body = F.translate(F.col("value"), "()", "")
     parts = F.split(body, ",", -1)
@@ -73,7 +88,7 @@ def read_returns(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     checked = F.when(ok, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("unparseable return line: "), F.col("value"))))
     return (lines.where(F.length("value") > 2)
-            .select("symbol", trade_date.alias("trade_date"), value.alias("daily_return"),
+            .select(_folder_symbol(), trade_date.alias("trade_date"), value.alias("daily_return"),
                     checked.alias("_ok"))
             .where(F.col("_ok"))
             .drop("_ok"))

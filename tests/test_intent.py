@@ -4,6 +4,7 @@ model quality, tuning laws and save/load."""
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from table_folders import data_dir
@@ -108,6 +109,11 @@ def test_tuning_laws(spark):
     best = max(scores, key=lambda x: x[2])
     assert (reg, it) in {(r, m) for r, m, s in scores if s == best[2]}
     assert reg in (0.1, 0.2, 0.3) and it in (60, 80, 100)
+    # The pipeline of the best setting hashes the tags itself and equals one fitted as a whole.
+    tuned = intent.tuned_pipeline(cv, num_features=1024)
+    whole = Pipeline(stages=[intent.hasher(num_features=1024), intent.regression(it, reg)]).fit(df)
+    scores = {r["id"]: r["score"] for r in intent.score(whole, df).collect()}
+    assert {r["id"]: r["score"] for r in intent.score(tuned, df).collect()} == pytest.approx(scores, abs=1e-6)
 
 
 def test_save_load_keeps_predictions(spark, scratch):

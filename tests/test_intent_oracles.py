@@ -14,6 +14,7 @@ CASES = [
     (intent.tag_visit_profile, intent.TAG_VISIT_PROFILE_SQL),
     (intent.classification_metrics, intent.CLASSIFICATION_METRICS_SQL),
     (intent.intent_clean_job, intent.INTENT_CLEAN_JOB_SQL),
+    (intent.intent_drift_report, intent.INTENT_DRIFT_REPORT_SQL),
 ]
 
 

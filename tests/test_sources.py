@@ -6,8 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from fourfold.operators import graph, series
-from fourfold.sources.prices import read_prices_csv
+from fourfold.sources.features import read_feature_table, write_feature_table
+from fourfold.sources.prices import read_prices_csv, read_returns, write_returns
 from fourfold.sources.reports import read_edges
 from fourfold.streaming.monitor import FEED_LINE_SCHEMA, FeedMonitor, monitor_prices
 
@@ -56,3 +59,39 @@ def test_monitor_on_a_timer(spark, scratch):
         query.stop()
     totals = {r["band"]: r["n"] for r in FeedMonitor(state).band_totals(spark).collect()}
     assert totals == {"at_or_above": 2, "below": 1}
+
+
+# Made-up symbols with characters that file systems and links encode.
+ODD_SYMBOLS = ["000009", "A B:C", "", "a/b", "x+y", "50%", "%41", "é ü", "a=b", "..", "q?", "中", "a#b", "sym.bol"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "text"])
+def test_stored_returns_keep_any_symbol(spark, scratch, fmt):
+    returns = spark.createDataFrame([(s, dt.date(2020, 1, 2), 0.5) for s in ODD_SYMBOLS],
+                                    "symbol string, trade_date date, daily_return double")
+    write_returns(returns, f"{scratch}/returns", fmt)
+    back = read_returns(spark, f"{scratch}/returns", fmt)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in returns.collect())
+    assert back.where("symbol = ''").count() == 1
+
+
+def test_quote_files_and_folders_of_any_symbol(spark, scratch):
+    lines = spark.createDataFrame([("2020-01-02", s) for s in ODD_SYMBOLS], "day string, symbol string")
+    lines.selectExpr("day", "1.0 AS a", "1.0 AS b", "1.0 AS c", "2.5 AS close", "symbol").write.partitionBy("symbol").csv(f"{scratch}/q")
+    assert sorted(r["symbol"] for r in read_prices_csv(spark, f"{scratch}/q", symbol_folders=True).collect()) == sorted(ODD_SYMBOLS)
+    names = ["A B", "x+y", "50%", "%41", "中", "a.b"]
+    for name in names:
+        write_text(f"{scratch}/files/{name}.csv", ["2020-01-02,1,1,1,2.5,5"])
+    assert sorted(r["symbol"] for r in read_prices_csv(spark, f"{scratch}/files").collect()) == sorted(names)
+
+
+def test_feature_cells_come_back_unchanged(spark, scratch):
+    # Made-up cells: line breaks of all kinds, quotes, backslashes, blanks, empty texts and nulls.
+    cells = ["3", "3.0", "", " ", None, "a\nb", "a\r\nb", "\r", "\n", 'q"x', "\\", '\\"', "a\\", '"', '""', ",", 'a,b\\"c',
+             "#", " 3 ", "\t"]
+    table = spark.createDataFrame([(i, c, c) for i, c in enumerate(cells)], "id long, contest string, status string")
+    write_feature_table(table, f"{scratch}/features")
+    back = read_feature_table(spark, f"{scratch}/features", ("id", "contest", "status")).collect()
+    assert sorted((r["id"], r["contest"], r["status"]) for r in back if r["contest"] is not None) == [
+        (i, c, c) for i, c in enumerate(cells) if c is not None]
+    assert len(back) == len(cells)
