@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fourfold.operators import feed
+from fourfold.operators import feed, prices
 from fourfold.session import work_dir
 from fourfold.sources.tables import product_feed
 
@@ -44,6 +44,16 @@ def feed_landing_latency(spark: SparkSession, base: str) -> DataFrame:
     return feed.landing_latency(feed.valid_records(product_feed(spark, base), extra=("crawled_at",)))
 
 
+def product_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """What each product cost at any moment: a row for every span with one price."""
+    return prices.price_history(feed.valid_records(product_feed(spark, base)))
+
+
+def price_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """How the shop's prices move from day to day."""
+    return prices.price_index(feed.valid_records(product_feed(spark, base)))
+
+
 def band_counts(spark: SparkSession, base: str) -> DataFrame:
     """Batch band totals over the whole feed (what the monitor converges to)."""
     return feed.band_counts(feed.valid_records(product_feed(spark, base)))
@@ -115,3 +125,27 @@ SELECT file_name, landed_at, count(*) AS n_records,
        max((epoch_us(landed_at) - epoch_us(crawled_at)) / 1e6) AS max_delay_s
 FROM records WHERE crawled_at IS NOT NULL GROUP BY file_name, landed_at
 """
+PRODUCT_PRICE_HISTORY_SQL = "WITH" + FEED_RECORDS_CTE + """,
+moves AS (
+  SELECT *, row_number() OVER w AS place, price IS DISTINCT FROM lag(price) OVER w AS starts
+  FROM records WINDOW w AS (PARTITION BY sku ORDER BY landed_at, file_name, line_no)
+),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sku ORDER BY place) AS span FROM moves),
+spans AS (
+  SELECT sku, CAST(span AS INTEGER) AS span, any_value(price) AS price, arg_min(landed_at, place) AS valid_from, count(*) AS n_records
+  FROM numbered GROUP BY sku, span
+)
+SELECT sku, span, price, valid_from, lead(valid_from) OVER (PARTITION BY sku ORDER BY span) AS valid_to, n_records FROM spans
+"""
+PRICE_INDEX_SQL = "WITH" + FEED_RECORDS_CTE + """,
+daily AS (
+  SELECT sku, CAST(landed_at AS DATE) AS landed_date, arg_max(price, (landed_at, file_name, line_no)) AS price
+  FROM records WHERE price > 0 GROUP BY 1, 2
+),
+moves AS (SELECT *, price / lag(price) OVER (PARTITION BY sku ORDER BY landed_date) AS ratio FROM daily),
+days AS (
+  SELECT landed_date, count(*) AS n_products, count(ratio) AS n_matched, coalesce(exp(avg(ln(ratio))), 1.0) AS change
+  FROM moves GROUP BY landed_date
+)
+SELECT *, 100 * product(change) OVER (ORDER BY landed_date) AS price_index FROM days
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import calendar, series
+from fourfold.operators import backtest, calendar, series
 from fourfold.session import work_dir
 from fourfold.sources import prices as price_io
 from fourfold.sources.tables import market_calendar, stock_quotes
@@ -104,6 +104,16 @@ def market_beta(spark: SparkSession, base: str) -> DataFrame:
     return calendar.market_beta(load_returns(spark, base))
 
 
+def forecast_as_delivered(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's forecast from the quotes delivered by then, beside the one from settled quotes."""
+    return backtest.forecast_as_delivered(stock_quotes(spark, base), FORECAST_WINDOW)
+
+
+def forecast_backtest_job(spark: SparkSession, base: str) -> DataFrame:
+    """What holding the stocks that were forecast to rise would have earned, day by day."""
+    return backtest.backtest(forecast_as_delivered(spark, base))
+
+
 def stock_returns_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Settle deliveries, drop unusable closes, compute returns and store them
     partitioned by symbol.  Returns the stored series read back."""
@@ -133,6 +143,18 @@ def returns_from_csv(spark: SparkSession, path: str) -> DataFrame:
     return series.daily_returns(series.drop_zero_close(closes))
 
 
+def price_files_forecast(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Returns and forecasts from headerless CSV quotes, one ``symbol=...`` folder per stock.
+
+    The returns are stored under ``out`` and the forecasts beside them, a folder for each
+    year.  The first six days of a stock have no forecast."""
+    price_io.write_returns(returns_from_csv(spark, path), f"{out}/returns")
+    returns = price_io.read_returns(spark, f"{out}/returns")
+    price_io.write_by_year(series.sma_forecast(returns, FORECAST_WINDOW), f"{out}/forecast")
+    forecasts = price_io.read_by_year(spark, f"{out}/forecast").select("symbol", "trade_date", "forecast")
+    return returns.join(forecasts, ["symbol", "trade_date"], "left").select("symbol", "trade_date", "daily_return", "forecast")
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 SETTLED_PRICES_CTE = """
@@ -340,3 +362,36 @@ SELECT symbol, count(*) AS n_days, CASE WHEN max(m) > min(m) THEN covar_pop(dail
        CASE WHEN max(m) > min(m) AND max(daily_return) > min(daily_return) THEN corr(daily_return, m) END AS correlation
 FROM returns r JOIN market USING (trade_date) GROUP BY symbol
 """
+PRICE_FILES_FORECAST_SQL = "WITH" + SETTLED_PRICES_CTE + """
+SELECT r.symbol, r.trade_date, r.daily_return, f.forecast FROM returns r LEFT JOIN forecast f USING (symbol, trade_date)
+"""
+AS_DELIVERED_CTE = SETTLED_PRICES_CTE + """,
+known AS (
+  SELECT r.symbol, r.trade_date AS d, q.trade_date, arg_max(coalesce(q.close, 0), q.ingested_at) AS close
+  FROM returns r JOIN stock_quotes q ON q.symbol = r.symbol AND q.trade_date < r.trade_date
+                                    AND q.ingested_at < CAST(r.trade_date AS TIMESTAMP)
+  GROUP BY ALL
+),
+steps AS (
+  SELECT symbol, d, coalesce(close / lag(close) OVER w - 1, 0.0) AS r, row_number() OVER (PARTITION BY symbol, d ORDER BY trade_date DESC) AS back
+  FROM known WHERE close <> 0 WINDOW w AS (PARTITION BY symbol, d ORDER BY trade_date)
+),
+delivered AS (
+  SELECT symbol, d AS trade_date, sum(r) / 7 AS forecast FROM steps WHERE back <= 6 GROUP BY symbol, d HAVING count(*) = 6
+),
+as_delivered AS (
+  SELECT symbol, trade_date, r.daily_return AS actual, d.forecast, f.forecast AS settled_forecast
+  FROM returns r JOIN delivered d USING (symbol, trade_date) LEFT JOIN forecast f USING (symbol, trade_date)
+)
+"""
+FORECAST_AS_DELIVERED_SQL = "WITH" + AS_DELIVERED_CTE + "SELECT * FROM as_delivered"
+FORECAST_BACKTEST_SQL = "WITH" + AS_DELIVERED_CTE + """,
+days AS (
+  SELECT trade_date, count(*) AS n_stocks, count(*) FILTER (forecast > 1e-12) AS n_held,
+         coalesce(avg(actual) FILTER (forecast > 1e-12), 0.0) AS held_return, avg(actual) AS market_return
+  FROM as_delivered GROUP BY trade_date
+)
+SELECT *, product(1 + held_return) OVER (ORDER BY trade_date) AS held_value,
+       product(1 + market_return) OVER (ORDER BY trade_date) AS market_value
+FROM days
+"""

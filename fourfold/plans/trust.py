@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import clustering, graph, holdout, reach
+from fourfold.operators import audit, clustering, graph, holdout, reach
 from fourfold.session import work_dir
-from fourfold.sources.reports import read_edges, read_report, write_report
+from fourfold.sources.reports import read_edge_lines, read_edges, read_report, write_report
 from fourfold.sources.tables import trust_edges
 
 TOP_K = 50
@@ -158,6 +158,44 @@ def recommendation_holdout_job(spark: SparkSession, base: str) -> DataFrame:
     return holdout.recommendation_holdout(trust_edges(spark, base), RECOMMENDATIONS)
 
 
+def paid_reviewer_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much of a top score rests on repeats, self-trust or exchanged trust."""
+    return audit.reviewer_audit(trust_edges(spark, base), TOP_K)
+
+
+def trust_network(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Everything about each user from a tab-separated edge list: degrees, paid, trusted and
+    hot-list status, and recommendations.
+
+    Lines that are not edges are counted.  The count, the edges and the reports of paid
+    users, hot list and recommendations are written under ``out``."""
+    lines = read_edge_lines(spark, path)
+    _skipped_rows(lines).write.option("header", True).csv(f"{out}/skipped")
+    graph.clean_edges(lines).write.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    degree = F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o"))
+    users = graph.store_once(
+        edges.select(F.explode(F.array(degree, F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")))).alias("e"))
+        .groupBy("e.id").agg(F.sum("e.i").alias("in_degree"), F.sum("e.o").alias("out_degree")))
+    scored = users.where(F.col("in_degree") > 0)
+    paid = graph.top_k(scored, "in_degree", TOP_K)
+    trusted = graph.store_once(graph.top_fraction(scored, "in_degree", graph.count_of(users), TRUST_SHARE))
+    active = trusted.where(F.col("out_degree") > 0)
+    hot = graph.store_once(graph.top_fraction(active, "out_degree", graph.count_of(active), HOT_SHARE))
+    recommended = graph.store_once(graph.recommend_trust(edges, RECOMMENDATIONS))
+    write_report(graph.with_rank(paid, "in_degree").select("rank", "id", "in_degree"), f"{out}/paid", ["rank"])
+    write_report(graph.with_rank(hot, "out_degree").select("rank", "id", "out_degree"), f"{out}/hot", ["rank"])
+    write_report(recommended.select("id", F.array_join(F.col("recommended").cast("array<string>"), " ").alias("recommended")),
+                 f"{out}/recommended", ["id"], files=None)
+
+    marks = (paid.select("id", F.lit("paid").alias("mark")).unionAll(trusted.select("id", F.lit("trusted")))
+             .unionAll(hot.select("id", F.lit("hot"))).groupBy("id").agg(F.collect_set("mark").alias("marks")))
+    has = [F.coalesce(F.array_contains("marks", m), F.lit(False)).alias(f"is_{m}") for m in ("paid", "trusted", "hot")]
+    return (users.join(marks, "id", "left").join(recommended, "id", "left")
+            .select("id", "in_degree", "out_degree", *has,
+                    F.coalesce("recommended", F.array().cast("array<bigint>")).alias("recommended")))
+
+
 def _skipped_rows(edges: DataFrame) -> DataFrame:
     return edges.agg(F.count(F.when(F.col("src").isNull() | F.col("dst").isNull(), True))
                      .alias("n_skipped"))
@@ -347,3 +385,27 @@ SELECT x.ranking, t.users AS n_users, t.n AS n_hidden, coalesce(f.n, 0) AS n_rec
 FROM (SELECT unnest(['smallest_id', 'most_paths', 'most_trusted']) AS ranking) x
 CROSS JOIN totals t LEFT JOIN found f ON f.ranking = x.ranking
 """
+TRUST_NETWORK_SQL = "WITH" + EDGES_CTE + """,
+recs AS (
+  SELECT src AS id, list(dst ORDER BY dst) AS recommended
+  FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY dst) AS r FROM cand) WHERE r <= 10 GROUP BY src
+)
+SELECT v.id, coalesce(i.in_degree, 0) AS in_degree, coalesce(o.out_degree, 0) AS out_degree,
+       v.id IN (SELECT id FROM ind ORDER BY in_degree DESC, id DESC LIMIT 50) AS is_paid,
+       v.id IN (SELECT id FROM trusted) AS is_trusted, v.id IN (SELECT id FROM hot) AS is_hot,
+       coalesce(r.recommended, []) AS recommended
+FROM v LEFT JOIN ind i ON i.id = v.id LEFT JOIN outd o ON o.id = v.id LEFT JOIN recs r ON r.id = v.id
+"""
+PAID_REVIEWER_AUDIT_SQL = "WITH" + EDGES_CTE + """,
+paid AS (SELECT id, row_number() OVER (ORDER BY in_degree DESC, id DESC) AS r FROM ind),
+others AS (SELECT src, dst FROM de WHERE src <> dst),
+n AS (SELECT dst AS id, count(*) AS n FROM others GROUP BY dst),
+clean AS (SELECT id, row_number() OVER (ORDER BY n DESC, id DESC) AS r FROM n)
+SELECT i.id, CAST(CASE WHEN p.r <= 50 THEN p.r END AS INTEGER) AS paid_rank, CAST(CASE WHEN c.r <= 50 THEN c.r END AS INTEGER) AS clean_rank,
+       i.in_degree, coalesce(n.n, 0) AS n_trusters, i.in_degree - coalesce(n.n, 0) - s.n AS n_repeats, s.n AS n_self,
+       (SELECT count(*) FROM others a JOIN others b ON a.src = b.dst AND a.dst = b.src WHERE a.dst = i.id) AS n_mutual,
+       (SELECT count(*) FROM others a WHERE a.dst = i.id AND (SELECT count(*) FROM others b WHERE b.src = a.src) = 1) AS n_single
+FROM ind i JOIN paid p ON p.id = i.id LEFT JOIN clean c ON c.id = i.id LEFT JOIN n ON n.id = i.id
+CROSS JOIN LATERAL (SELECT count(*) AS n FROM trust_edges t WHERE t.src = i.id AND t.dst = i.id) s
+WHERE p.r <= 50 OR c.r <= 50
+"""

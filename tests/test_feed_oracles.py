@@ -9,6 +9,8 @@ from fourfold.plans import feed
 from oracle import assert_matches_sql
 
 CASES = [
+    (feed.product_price_history, feed.PRODUCT_PRICE_HISTORY_SQL),
+    (feed.price_index_job, feed.PRICE_INDEX_SQL),
     (feed.parse_product_feed, feed.PARSE_PRODUCT_FEED_SQL),
     (feed.price_band, feed.PRICE_BAND_SQL),
     (feed.feed_validation_report, feed.FEED_VALIDATION_REPORT_SQL),

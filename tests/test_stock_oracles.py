@@ -26,6 +26,8 @@ CASES = [
     (stock.quote_delivery_by_day, stock.QUOTE_DELIVERY_BY_DAY_SQL),
     (stock.next_day_forecast_job, stock.NEXT_DAY_FORECAST_SQL),
     (stock.market_beta, stock.MARKET_BETA_SQL),
+    (stock.forecast_as_delivered, stock.FORECAST_AS_DELIVERED_SQL),
+    (stock.forecast_backtest_job, stock.FORECAST_BACKTEST_SQL),
 ]
 
 

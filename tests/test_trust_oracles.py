@@ -34,6 +34,7 @@ CASES = [
     (trust.hop_distances_k, trust.HOP_DISTANCES_K_SQL),
     (trust.trust_hub_report, trust.TRUST_HUB_REPORT_SQL),
     (trust.trust_clustering, trust.TRUST_CLUSTERING_SQL),
+    (trust.paid_reviewer_audit_job, trust.PAID_REVIEWER_AUDIT_SQL),
     (trust.recommendation_holdout_job, trust.RECOMMENDATION_HOLDOUT_SQL),
 ]
 
