@@ -149,8 +149,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch.column(1), pa.array([features(t).tobytes() for t in batch.column(0).to_pylist()], pa.binary())],
-            names=["label", "found"])
+            [batch.column(1), pa.array([features(t).tobytes() for t in batch.column(0).to_pylist()], pa.binary()), batch.column(2)],
+            names=["label", "found", "place"])
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
@@ -161,14 +161,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
     chosen by a hash of their ids, or all if there are fewer; so no text is shuffled
     to meet its label.  The linear model sees the
     ``per_class`` rows of each class whose ids have the lowest hashes.  Labels
-    without an id or value are ignored; without any, every score is 0.5.
+    without an id or value are ignored; without any, every score is 0.5.  Rows of
+    ``docs`` that share an id share its label; only ``doc_id`` and ``text`` are read.
     """
     marked = (labels.where("doc_id is not null and quality is not null")
               .select(F.col("doc_id").alias("_id"), (F.col("quality") > 0).cast("int").alias("label")).dropDuplicates(["_id"]))
     rows_of = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     bounds = [F.lit(int(min(1.0, counted_per_class / max(rows_of.get(c, 0), 1)) * 1_000_000)) for c in (0, 1)]
     counted = marked.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < F.when(F.col("label") == 0, bounds[0]).otherwise(bounds[1]))
-    held = docs.join(F.broadcast(counted), docs["doc_id"] == counted["_id"]).select(docs["text"], "label")
+    docs = docs.select("doc_id", "text")
+    held = docs.join(F.broadcast(counted), docs["doc_id"] == counted["_id"]).select("text", "label")
     counts = np.zeros((2, N_FEATURES + 1))
     for row in (held.mapInArrow(_counts, "feature int, low long, high long")
                 .groupBy("feature").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).toArrow().to_batches()):
@@ -179,8 +181,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
         return QualityModel(ratio, np.zeros(N_FEATURES + 1), offset=0.0)
     chosen = marked.where("label = 0").orderBy(F.xxhash64("_id"), "_id").limit(per_class).union(
         marked.where("label = 1").orderBy(F.xxhash64("_id"), "_id").limit(per_class))
-    sample = (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select(docs["text"], "label")
-              .mapInArrow(_encoded, "label int, found binary").toArrow())
+    # One order for any layout of the table.
+    sample = (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select("text", "label", F.xxhash64("_id"))
+              .mapInArrow(_encoded, "label int, found binary, place long").toArrow()
+              .sort_by([("place", "ascending"), ("found", "ascending")]))
     truth = sample.column("label").to_numpy()
     rows = [np.frombuffer(x, np.int32) for x in sample.column("found").to_pylist()]
     fold = np.arange(len(rows)) % 4
@@ -192,18 +196,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
     return QualityModel(ratio, fit_hinge(rows, truth, ratio), slope, offset)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality.  Only the text is used;
-    null and empty texts get the score of a text without n-grams."""
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``docs`` with the probability of good quality in a new column ``name``.  Only the text is
+    used; null and empty texts get the score of a text without n-grams."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([sent.value.score(t) for t in batch.column("text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, name])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(score, f"{fields}, score double")
+    return docs.mapInArrow(score, f"{fields}, `{name}` double")
 
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"

@@ -115,8 +115,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64())],
-            names=["doc_id", "n_shingles", "node"])
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()),
+             batch.column(2)], names=["doc_id", "n_shingles", "node", "row"])
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,17 +192,18 @@ def similar_documents(docs: DataFrame, path: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = stored(rows.mapInArrow(_members, "doc_id long, n_shingles long, node long"), "members")
+    # A row is known by its id and text together, as rows may share an id or have none.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    members = stored(rows.mapInArrow(_members, "doc_id long, n_shingles long, node long, row long"), "members")
     in_list = Window.partitionBy("block").orderBy("node")
     lists = stored(rows.select("text").mapInArrow(_listed, "block long, node long")
                    .select("block", "node", F.first("node").over(in_list).alias("lead"))
                    .where("node != lead"), "lists")
     nodes = lists.select("node").union(lists.select("lead")).distinct()
-    chosen = stored(members.where("doc_id is not null").join(nodes, "node").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "chosen")
+    chosen = stored(members.join(nodes, "node").groupBy("node").agg(
+        F.min("row").alias("row"), F.max("n_shingles").alias("n")), "chosen")
     fetch = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
-    texts = stored(rows.join(fetch, "doc_id").select("node", "n", "text").dropDuplicates(["node"])
+    texts = stored(rows.join(fetch, "row").select("node", "n", "text").dropDuplicates(["node"])
                    .mapInArrow(_sketched, "node long, n long, text string, sketch binary, " + ", ".join(f"{d} long" for d in DIGEST)), "texts")
     seats = stored(lists.select("block", "node").union(lists.select("block", "lead")).distinct(), "seats")
     links = spark.createDataFrame([], "src long, dst long")

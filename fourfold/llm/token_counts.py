@@ -19,8 +19,10 @@ from fourfold.sources.tables import read_table
 
 
 def line_lengths(text: Column) -> Column:
-    """Lengths of the lines of ``text`` in characters, each with its line break."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.length(line) + F.lit(1))
+    """Lengths of the lines of ``text`` in characters, each with the line break that ends it.
+    Nothing ends the last line, so the lengths add up to that of the text."""
+    lines = F.split(text, "\n", -1)
+    return F.transform(lines, lambda line, i: F.length(line) + (i < F.size(lines) - 1).cast("int"))
 
 
 def token_shares(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,8 @@
 Byte-level and word-level BPE split a text into pieces before merging, and no
 piece runs across a single space between two visible characters.  A text cut at
 those spaces therefore encodes chunk by chunk to exactly the ids of the whole
-text, and most chunks are words seen before.  Texts with unusual white space
-are encoded in one call instead.
+text, and most chunks are words seen before.  Texts with unusual white space, or
+with a marker such as an end-of-text token spelled out, are encoded in one call instead.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 # Stands between new chunks that are encoded together; texts that hold it are encoded whole.
 _MARK = "\x01"
-# Marks at a word's end.  After a Latin letter they form a piece of their own.
+# Marks at a word's end.  After a letter from A to Z they form a piece of their own.
 _TAIL = ".,;:!?#*$%&|<>()[]{}\"/-+=~_@"
-_LAST_LATIN = "\u024f"
 
 
 class ChunkEncoder:
@@ -45,7 +44,8 @@ class ChunkEncoder:
     def __init__(self, path: str, spans: bool = False, max_chunks: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        markers = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
+        self._marker = re.compile("|".join(markers) or r"(?!)")
         self._mark = self._tokenizer.encode(" " + _MARK, add_special_tokens=False).ids
         self._spans = spans
         self._max_chunks = max_chunks
@@ -66,7 +66,7 @@ class ChunkEncoder:
         parted, words = [], set()
         for chunk in chunks:
             word = chunk.rstrip(_TAIL)
-            if len(word) < len(chunk) and word and word[-1] <= _LAST_LATIN and word[-1].isalpha():
+            if len(word) < len(chunk) and word and word[-1].isascii() and word[-1].isalpha():
                 parted.append((chunk, word, chunk[len(word):]))
                 words.add(word)
             else:
@@ -95,10 +95,10 @@ class ChunkEncoder:
                 values = values - np.repeat(before, np.diff(np.append(starts, len(ids))))[:, None].astype(np.int32)
             self._cache.update((c, values[a:b].tobytes()) for c, a, b in zip(part, starts.tolist(), ends.tolist()))
 
-    @staticmethod
-    def _plain(text: str) -> bool:
+    def _plain(self, text: str) -> bool:
         return not ("  " in text or " \n" in text or "\n " in text or text[-1:] == " "
-                    or text[:1] == " " or _MARK in text or _RARE_SPACE.search(text))
+                    or text[:1] == " " or _MARK in text or _RARE_SPACE.search(text)
+                    or self._marker.search(text))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Per text its token ids (uint32), or with ``spans`` an (n, 2) array of

@@ -52,6 +52,10 @@ def test_section_tokens_add_up(docs, empty):
     assert {r[0]: r[1] for r in got} == {i: len(whole.encode(t, add_special_tokens=False).ids)
                                          for i, t in ((1, LONG), (7, ROWS[-1][1]))}
     assert token_counts.section_token_counts(empty, path).count() == 0
+    lines = docs.select("doc_id", F.when(F.col("doc_id") == 6, "one\n\ntwo\n").otherwise(F.col("text")).alias("text"))
+    got = token_counts.section_token_counts(lines.where("doc_id in (4, 5, 6)").distinct(), path).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in got) == [(4, 0, 0), (5, 0, 0), (6, 0, 4), (6, 4, 5), (6, 5, 9), (6, 9, 9)]
+    assert all(r["n_tokens"] == 0 for r in got if r["start"] == r["end"])
 
 
 def test_token_files_round_trip(docs, empty, scratch):
@@ -168,6 +172,22 @@ def test_repeated_lines_keep_the_first(spark, empty, scratch):
     assert fuzzy_lines.drop_repeated_lines(empty, scratch + "/m").count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark, scratch):
+    line, single = " ".join(words(12, 5)), " ".join(words(12, 6))
+    rows = [(1, f"{line}\n{single}"), (2, "x"), (2, f"first line\nsecond line\n{line}"), (2, f"{single} and more words of its own\na\nlast one stays")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = sorted(r["text"] for r in fuzzy_lines.drop_repeated_lines(docs, scratch + "/l").collect())
+    assert out == sorted([rows[0][1], "x", "first line\nsecond line", rows[3][1]])
+
+
+def test_similar_texts_under_one_id_are_linked(spark, scratch):
+    base, other = words(60, 8), words(60, 9)
+    near = " ".join([*base[:59], "changed"])
+    rows = [(1, " ".join(other)), (1, " ".join(base)), (2, near), (None, " ".join(other[:59] + ["else"])), (3, " ".join(other[:59] + ["end"]))]
+    found = similar_sets.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/s").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 1), (None, 1), (3, 1)}
+
+
 def test_lines_with_changed_words_are_found_among_many(spark, scratch):
     """Unrelated lines with the same long words share buckets with both lines of each pair."""
     common, rows = " ".join(w * 4 for w in words(4, 1)), []
@@ -185,6 +205,16 @@ def test_quality_follows_the_share_of_all_labels(spark):
     assert model.score("the same text") == pytest.approx(6 / 7, abs=0.07)
 
 
+def test_quality_does_not_depend_on_layout_or_other_columns(spark):
+    texts = [(i, " ".join(words(30, i % 40) + (["good"] if i % 3 else ["bad"]) * (i % 5)), 7, 7) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label int, score int")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 as int) AS quality")
+    one, many = (quality.train_quality(docs.repartition(n), labels.repartition(n)) for n in (1, 7))
+    assert [one.score(t[1]) for t in texts[:50]] == [many.score(t[1]) for t in texts[:50]]
+    scored = quality.score_quality(docs, one, "quality_score")
+    assert scored.columns == [*docs.columns, "quality_score"] and scored.where("score = 7").count() == 300
+
+
 def test_quality_on_held_out_rows(spark, empty, sf001):
     found = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(sf001 + "/labels.parquet")

@@ -13,14 +13,14 @@ from fourfold.llm import packing, quality, repetition, similar_sets, token_count
 from fourfold.llm.tokens import ChunkEncoder, tokenizer_path
 
 TEXTS = ["", " ", " a  b", "a\n\nb  ", "it's 12 o'clock's <|endoftext|> x", "é ǘ ñ", "a ́b c", "tab\tx y", "日本 語 x",
-         "🎉 🎉🎉 a", "a\xa0b c  d", "İ ſ ΑΣ", "x \x01 y", "one two, three. One two", "w " * 3000]
+         "🎉 🎉🎉 a", "a\xa0b c  d", "İ ſ ΑΣ", "x \x01 y", "one two, three. One two", "w " * 3000,
+         "a <|endoftext|>", "<|endoftext|>", "one<|endoftext|>two", "a <|endof text|> b", "a xİ. b é, c", "b İ? x"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_chunks_encode_like_whole_texts(name):
     path = tokenizer_path(name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids, spans = ChunkEncoder(path), ChunkEncoder(path, spans=True)
     for _ in range(2):
         for text, a, b in zip(TEXTS, ids.encode(TEXTS), spans.encode(TEXTS)):
