@@ -29,6 +29,17 @@ def test_chunks_encode_like_whole_texts(name):
             assert [tuple(x) for x in b.tolist()] == want.offsets
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_encode_like_the_library(name):
+    rng = random.Random(9)
+    letters = "aeinrstABÉéñüßŒœİıŉſǆΣς" + "'’-.,;:!?0123\u0301\n語"
+    texts = [rng.choice([" ", "\n", " \n"]).join("".join(rng.choices(letters, k=rng.randint(0, 9))) for _ in range(rng.randint(1, 12)))
+             for _ in range(6000)] + ["\na", "a\n", "a\n\n", "\n\na b\n\nc", "a\n\n\nb", "\n", "\n\n", "a\nb, c\nd. e"]
+    whole = Tokenizer.from_file(tokenizer_path(name))
+    got = ChunkEncoder(tokenizer_path(name)).encode(texts)
+    assert [g.tolist() for g in got] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_repeated_windows_match_brute_force():
     rng = random.Random(3)
     for _ in range(60):
