@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fourfold.operators import feed, prices
 from fourfold.session import work_dir
+from fourfold.sources.archive import archive_lines, read_archive
 from fourfold.sources.tables import product_feed
 
 
@@ -54,6 +55,13 @@ def price_index_job(spark: SparkSession, base: str) -> DataFrame:
     return prices.price_index(feed.valid_records(product_feed(spark, base)))
 
 
+def feed_archive_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Pack the lines of the many landed files into few files per landing day, and read them back."""
+    store = store or work_dir(spark, "feed_archive") + "/archive"
+    archive_lines(product_feed(spark, base), store)
+    return read_archive(spark, store)
+
+
 def band_counts(spark: SparkSession, base: str) -> DataFrame:
     """Batch band totals over the whole feed (what the monitor converges to)."""
     return feed.band_counts(feed.valid_records(product_feed(spark, base)))
@@ -149,3 +157,6 @@ days AS (
 )
 SELECT *, 100 * product(change) OVER (ORDER BY landed_date) AS price_index FROM days
 """
+FEED_ARCHIVE_SQL = """
+SELECT DISTINCT CAST(landed_at AS DATE) AS landed_date, file_name, line_no, line, crawled_at, landed_at FROM product_feed
+"""

@@ -9,6 +9,7 @@ from fourfold.plans import feed
 from oracle import assert_matches_sql
 
 CASES = [
+    (feed.feed_archive_job, feed.FEED_ARCHIVE_SQL),
     (feed.product_price_history, feed.PRODUCT_PRICE_HISTORY_SQL),
     (feed.price_index_job, feed.PRICE_INDEX_SQL),
     (feed.parse_product_feed, feed.PARSE_PRODUCT_FEED_SQL),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 
 from fourfold.operators import backtest, prices
 from fourfold.plans import trust
+from fourfold.sources.archive import archive_lines, read_archive
 from fourfold.sources.reports import read_edge_lines
 
 T0 = dt.datetime(2020, 5, 1)
@@ -53,3 +55,18 @@ def test_forecast_from_late_and_corrected_deliveries(spark):
     # Day 6 knows five days of six; day 7 knows six, whose first return is 0.
     assert got == {day(7): pytest.approx(expected([10, 11, 12, 14, 15, 16])), day(8): pytest.approx(expected(closes[:8])),
                    day(9): pytest.approx(expected([10, 11, 12, 13, 14, 30, 16, 17, 18]))}
+
+
+def test_archive_keeps_every_line_once(spark, scratch):
+    # Made-up lines: a byte-order mark, blanks, quotes, a line break, an empty text; two days, one line repeated.
+    texts = ["\ufeff1,a,5", " 2,b ,7 ", '3,"x ""y"", z",9', "4,a\nb,1", "", "--"]
+    rows = [(f"f{i % 4}", i, t, None if i % 2 else T0, T0 + dt.timedelta(hours=9 * (i % 4), microseconds=i)) for i, t in enumerate(texts * 3)]
+    schema = "file_name string, line_no int, line string, crawled_at timestamp, landed_at timestamp"
+    lines = spark.createDataFrame(rows + rows[:4], schema).repartition(6)
+    store = f"{scratch}/archive"
+    assert read_archive(spark, store).count() == 0
+    for part in (lines.where("file_name < 'f2'"), lines.where("file_name < 'f2'"), lines, lines):
+        archive_lines(part, store)
+    key = lambda r: (r[1], r[2])
+    assert sorted(map(tuple, read_archive(spark, store).collect()), key=key) == sorted([(r[4].date(), *r) for r in rows], key=key)
+    assert len(glob.glob(f"{store}/landed_date=*/*.parquet")) <= 2 * 2
