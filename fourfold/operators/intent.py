@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -203,6 +203,71 @@ def classification_metrics(pred: DataFrame, label: str = "label", prediction: st
     return counts.select(F.explode(F.array(*rows)).alias("m")).select("m.*")
 
 
+def compare_models(train: DataFrame, test: DataFrame, tags: Sequence[str] = TAG_COLUMNS,
+                   num_features: int = NUM_FEATURES) -> DataFrame:
+    """``(id, model, label, prediction, score)``: every test row as three models see it.
+
+    ``logistic`` and ``naive_bayes`` are fitted on the hashed tags of the training rows;
+    ``majority`` gives everybody the more frequent label, 0 on a tie, and the same score.
+    If the training rows have one label only, or there are none, all three do that.
+    """
+    hashing = hasher(tags, num_features)
+    data = fit_layout(hashing.transform(as_text_features(train, tags).select("label", *tags)).select("label", "features")).cache()
+    try:
+        n_of = {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
+        models = {}
+        if len(n_of) > 1:
+            bayes = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
+            models = {"logistic": regression().fit(data), "naive_bayes": bayes.fit(data)}
+    finally:
+        data.unpersist()
+    majority = int(n_of.get(1, 0) > n_of.get(0, 0))
+    rows = hashing.transform(as_text_features(test, tags))
+    answers = []
+    for name in ("logistic", "naive_bayes", "majority"):
+        prediction, score_ = F.lit(majority), F.lit(float(majority))
+        if name in models:
+            model = models[name].setPredictionCol(f"{name}_label").setProbabilityCol(name).setRawPredictionCol(f"{name}_raw")
+            rows = model.transform(rows)
+            prediction, score_ = F.col(f"{name}_label").cast("int"), F.get(vector_to_array(name), 1)
+        answers.append(F.struct(F.lit(name).alias("model"), prediction.alias("prediction"), score_.alias("score")))
+    return (rows.select("id", "label", F.explode(F.array(*answers)).alias("a"))
+            .select("id", "a.model", "label", "a.prediction", "a.score"))
+
+
+def model_quality(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``(model, n_test, accuracy, weighted_f1, auc)``, one row for each of ``models``.
+
+    ``auc`` is the share of pairs of a row with label 1 and one with label 0 in which the
+    first has the higher score, equal ones counting half; it is null without such pairs.
+    Rows are numbered by score, so rows of equal scores have one mean place, and the
+    places of label 1 give the share without building any pair.
+    """
+    def counted(condition: Column) -> Column:
+        return F.count(F.when(condition, True))
+
+    y, p = F.col("label"), F.col("prediction")
+    placed = place_rows(scored, F.col("model"), F.col("score"), F.col("id"), y, p)
+    ties = placed.groupBy("model", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), ((F.min("place") + F.max("place")) / 2).alias("mean"),
+        *[counted(y == c).alias(f"is{c}") for c in (0, 1)], *[counted(p == c).alias(f"said{c}") for c in (0, 1)],
+        *[counted((y == c) & (p == c)).alias(f"hit{c}") for c in (0, 1)])
+    sums = ties.groupBy("model").agg(
+        F.sum("n").alias("n_test"), F.min("first").alias("first"), F.sum(F.col("mean") * F.col("is1")).alias("places"),
+        *[F.sum(f"{part}{c}").alias(f"{part}{c}") for part in ("is", "said", "hit") for c in (0, 1)])
+
+    def f1(c: int) -> Column:
+        return F.coalesce(F.try_divide(2 * F.col(f"hit{c}"), F.col(f"is{c}") + F.col(f"said{c}")), F.lit(0.0))
+
+    ones, zeros = F.col("is1").cast("double"), F.col("is0").cast("double")
+    below = F.col("places") - ones * F.col("first") - ones * (ones - 1) / 2
+    found = sums.select("model", "n_test", ((F.col("hit0") + F.col("hit1")) / F.col("n_test")).alias("accuracy"),
+                        ((f1(0) * zeros + f1(1) * ones) / F.col("n_test")).alias("weighted_f1"),
+                        F.try_divide(below, ones * zeros).alias("auc"))
+    names = scored.sparkSession.createDataFrame([(m,) for m in models], "model string")
+    return names.join(found, "model", "left").na.fill(0, ["n_test", "accuracy", "weighted_f1"])
+
+
 def tune_classifier(df: DataFrame, tags: Sequence[str] = TAG_COLUMNS, num_features: int = NUM_FEATURES,
                     max_iters: Sequence[int] = MAX_ITER_GRID, reg_params: Sequence[float] = REG_PARAM_GRID,
                     folds: int = 3, seed: int = SEED, parallelism: int = 3) -> CrossValidatorModel:

@@ -74,6 +74,13 @@ def intent_lift_report(spark: SparkSession, base: str) -> DataFrame:
     return intent.lift_report(intent.score(*_holdout(spark, base), keep=("id", "label")))
 
 
+def intent_model_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic regression, naive Bayes and the majority label, compared on the hold-out."""
+    split = intent.with_split(_labelled(spark, base))
+    scored = intent.compare_models(split.where(F.col("part") == "train"), split.where(F.col("part") == "test"))
+    return intent.model_quality(scored, ("logistic", "naive_bayes", "majority"))
+
+
 def intent_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """How far the users to be scored differ from those the model is trained on, tag by tag."""
     return intent.drift_report(_labelled(spark, base), user_tag_visits_new(spark, base).distinct())

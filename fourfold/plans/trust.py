@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.operators import audit, clustering, graph, holdout, reach
+from fourfold.operators import audience, audit, clustering, graph, holdout, reach
 from fourfold.session import work_dir
 from fourfold.sources.reports import read_edge_lines, read_edges, read_report, write_report
 from fourfold.sources.tables import trust_edges
@@ -163,6 +163,18 @@ def paid_reviewer_audit_job(spark: SparkSession, base: str) -> DataFrame:
     return audit.reviewer_audit(trust_edges(spark, base), TOP_K)
 
 
+def reviewer_reach_job(spark: SparkSession, base: str) -> DataFrame:
+    """50 reviewers who together reach many users, and whether each is among the 50 most trusted."""
+    paid = top_trusted(spark, base).select("id", F.lit(True).alias("_paid"))
+    return (audience.choose_by_reach(trust_edges(spark, base), TOP_K).join(paid, "id", "left")
+            .select("rank", "id", "n_trusters", "n_new", "n_reached", F.coalesce("_paid", F.lit(False)).alias("is_paid")))
+
+
+def reviewers_with_shared_audience(spark: SparkSession, base: str) -> DataFrame:
+    """For each reviewer, up to ten others who are trusted by much the same users."""
+    return audience.shared_audience(trust_edges(spark, base), RECOMMENDATIONS)
+
+
 def trust_network(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Everything about each user from a tab-separated edge list: degrees, paid, trusted and
     hot-list status, and recommendations.
@@ -353,6 +365,21 @@ SELECT v.id, coalesce(s.n, 0) AS n_neighbors, coalesce(c.n, 0) AS n_triangles,
        CASE WHEN s.n > 1 THEN 2.0 * coalesce(c.n, 0) / (s.n * (s.n - 1)) ELSE 0.0 END::DOUBLE AS clustering
 FROM v LEFT JOIN sizes s ON s.id = v.id LEFT JOIN closed c ON c.id = v.id
 """
+SHARED_AUDIENCE_SQL = "WITH" + EDGES_CTE + """,
+aud AS (SELECT src, dst FROM de WHERE src <> dst),
+sizes AS (SELECT dst, count(*) AS n FROM aud GROUP BY dst),
+pairs AS (
+  SELECT a.dst AS id, b.dst AS other, count(*) AS n_shared
+  FROM aud a JOIN aud b ON a.src = b.src AND a.dst <> b.dst GROUP BY a.dst, b.dst HAVING count(*) > 1
+),
+alike AS (
+  SELECT id, other, n_shared, n_shared::DOUBLE / (x.n + y.n - n_shared) AS similarity
+  FROM pairs JOIN sizes x ON x.dst = id JOIN sizes y ON y.dst = other
+)
+SELECT id, CAST(rank AS INTEGER) AS rank, other, n_shared, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other DESC) AS rank FROM alike) r
+WHERE rank <= 10
+"""
 RECOMMENDATION_HOLDOUT_SQL = """
 WITH e AS (
   SELECT DISTINCT src, dst, (((src % 5) + 5) % 5 + ((dst % 5) + 5) % 5) IN (0, 5) AS hidden

@@ -125,3 +125,35 @@ def test_save_load_keeps_predictions(spark, scratch):
     assert before == after
     with pytest.raises(Exception):
         intent.save_model(model, f"{scratch}/model")
+
+
+def test_model_quality_matches_all_pairs(spark):
+    rows = [(i, m, (i * 7 + i // 3) % 2, int(i * k % 5 > 2), float(i * k % 5)) for m, k in (("a", 3), ("b", 1), ("same", 0))
+            for i in range(31)] + [(1, "ones", 1, 1, 0.5), (2, "ones", 1, 0, 0.2)]
+    scored = spark.createDataFrame(rows, "id long, model string, label int, prediction int, score double")
+    got = {r["model"]: r for r in intent.model_quality(scored, ("a", "b", "same", "ones", "none")).collect()}
+    for name in ("a", "b", "same", "ones"):
+        own = [r[2:] for r in rows if r[1] == name]
+        f1 = 0.0
+        for c in (0, 1):
+            hit, said, is_ = (sum(x) for x in zip(*[(y == p == c, p == c, y == c) for y, p, _ in own]))
+            f1 += is_ * (2 * hit / (said + is_) if said + is_ else 0.0) / len(own)
+        pairs = [(a > b) + (a == b) / 2 for y, _, a in own if y == 1 for z, _, b in own if z == 0]
+        assert got[name]["n_test"] == len(own)
+        assert got[name]["accuracy"] == pytest.approx(sum(y == p for y, p, _ in own) / len(own))
+        assert got[name]["weighted_f1"] == pytest.approx(f1)
+        assert got[name]["auc"] == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+    assert tuple(got["none"]) == ("none", 0, 0.0, 0.0, None)
+
+
+def test_compared_models(spark):
+    users = intent.with_split(labelled(spark))
+    train, test = users.where("part = 'train'"), users.where("part = 'test'")
+    names = ("logistic", "naive_bayes", "majority")
+    got = {r["model"]: r for r in intent.model_quality(intent.compare_models(train, test), names).collect()}
+    assert {r["n_test"] for r in got.values()} == {test.count()}
+    assert got["majority"]["auc"] == 0.5
+    assert min(got[m]["auc"] for m in names[:2]) > 0.5
+    one_label = intent.compare_models(train.where("label = 1"), test)
+    assert {tuple(r) for r in one_label.select("prediction", "score").distinct().collect()} == {(1, 1.0)}
+    assert intent.compare_models(train.limit(0), test).where("prediction != 0").count() == 0

@@ -36,6 +36,7 @@ CASES = [
     (trust.trust_clustering, trust.TRUST_CLUSTERING_SQL),
     (trust.paid_reviewer_audit_job, trust.PAID_REVIEWER_AUDIT_SQL),
     (trust.recommendation_holdout_job, trust.RECOMMENDATION_HOLDOUT_SQL),
+    (trust.reviewers_with_shared_audience, trust.SHARED_AUDIENCE_SQL),
 ]
 
 
