@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MATCHES = "array<struct<start:int,end:int,value:string>>"
+RUN = 100
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,10 +33,23 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    all_ = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    def add_run(done: Column, run: Column) -> Column:
+        return let(F.aggregate(run, F.struct(done["at"].alias("at"), none.alias("spans")), add), lambda more: F.struct(
+            more["at"].alias("at"), F.concat(done["runs"], F.array(more["spans"])).alias("runs")))
+
+    all_ = F.aggregate(in_runs(steps), F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MATCHES}>").alias("runs")),
+                       add_run, lambda done: F.flatten(done["runs"]))
     return F.when(text.rlike(pattern), all_).otherwise(none)
 
 
+def in_runs(items: Column) -> Column:
+    """An array cut into arrays of RUN items.  Adding to an array copies it, so long
+    results are put together from short runs."""
+    return let(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / RUN).cast("int")),
+        lambda run: F.slice(all_, run * RUN + 1, F.lit(RUN))))
+
+
 def labelled(kind: str, rank: int, spans: Column) -> Column:
     """Spans with their kind and its rank, as ``struct<start, rank, end, kind, value>``."""
     return F.transform(spans, lambda s: F.struct(
