@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourfold.llm.token_files import encode_documents, id_checksum, part_starts, write_token_files
@@ -154,8 +154,8 @@ def pack(docs: DataFrame, tokenizer: str, path: str, weights: dict[str, float] |
     ``weights`` are target token proportions by source, by default the sources'
     shares of all tokens, so that every window has the mixture of the corpus.  A
     source that runs out leaves its part to the others.  The MAX_QUEUES largest
-    sources have queues of their own, all others share one.  Encoded ids are
-    written to ``path`` once.  A null text counts as empty and holds the end id
+    sources have queues of their own.  All others share one, in which they take turns
+    by their proportions.  Encoded ids are written to ``path`` once.  A null text counts as empty and holds the end id
     alone; documents without a source form a source; repeated rows are packed
     separately; other columns are ignored.  An empty table gives no rows.
     """
@@ -169,19 +169,20 @@ def pack(docs: DataFrame, tokenizer: str, path: str, weights: dict[str, float] |
     if not top:
         return spark.createDataFrame([], PIECES)
     named = {r["queue"]: i for i, r in enumerate(top)}
-    total = files.agg(F.sum("n_tokens")).first()[0]
     totals = [r["n"] for r in top]
-    bases = part_starts(files)
-    if total > sum(totals):
-        shared = len(totals)
-        named_queues = spark.createDataFrame([(q,) for q in named], "queue string")
-        small = files.join(F.broadcast(named_queues), "queue", "left_anti")
-        order = (small.groupBy("queue").agg(F.sum("n_tokens").alias("_n")))
-        bases = _queue_after_queue(order, bases)
-        totals.append(total - sum(totals))
-    else:
-        shared = -1
-    share = None if weights is None else [weights.get(r["queue"], 0.0) for r in top] + [weights.get("", 0.0)] * (shared >= 0)
+    shared = len(totals)
+    share = None if weights is None else [weights.get(r["queue"], 0.0) for r in top]
+    placed = files.join(part_starts(files), ["queue", "part"]).withColumn("start", F.col("base") + F.col("part_start"))
+    if shared == MAX_QUEUES:
+        own = F.broadcast(spark.createDataFrame([(q,) for q in named], "queue string"))
+        small = placed.join(own, "queue", "left_anti")
+        turns, total, weight = _take_turns(small, weights, path + "-shared")
+        if total:
+            placed = (placed.join(own, "queue", "left_semi").select("queue", "doc_id", "start", "ids")
+                      .union(small.join(turns, ["queue", "start"]).select("queue", "doc_id", "turn", "ids")))
+            totals.append(total)
+            if share is not None:
+                share.append(weight)
     schedule = Schedule.plan(totals, share)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,28 +200,39 @@ def pack(docs: DataFrame, tokenizer: str, path: str, weights: dict[str, float] |
                  batch.column(0).take(rows)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
 
-    return (files.join(bases, ["queue", "part"])
-            .select("queue", "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids")
-            .mapInArrow(place, PIECES))
+    return placed.select("queue", "doc_id", "start", "ids").mapInArrow(place, PIECES)
 
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
 
-def _queue_after_queue(small: DataFrame, bases: DataFrame) -> DataFrame:
-    """Set the queues of ``small`` one after another in a shared queue.  Their
-    number can grow with the data, so running totals go by hash bucket first."""
-    from pyspark.sql import Window
-    held = small.withColumn("_bucket", F.pmod(F.xxhash64("queue"), F.lit(4096)))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (held.groupBy("_bucket").agg(F.sum("_n").alias("_all"))
-               .select("_bucket", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_low")))
-    inside = Window.partitionBy("_bucket").orderBy("queue").rowsBetween(Window.unboundedPreceding, -1)
-    shift = (held.withColumn("_in", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-             .join(buckets, "_bucket").select("queue", (F.col("_low") + F.col("_in")).alias("_shift")))
-    return (bases.join(shift, "queue", "left")
-            .select("queue", "part", (F.col("base") + F.coalesce("_shift", F.lit(0))).alias("base")))
+def _take_turns(small: DataFrame, weights: dict[str, float] | None, path: str) -> tuple[DataFrame, int, float]:
+    """Places ``(queue, start, turn)`` of the documents of ``small`` in one shared queue,
+    with all its tokens and the sum of its sources' weights.
+
+    A document's turn comes when its source, served in proportion to its weight or
+    else to its size, has given all tokens before it.  So every stretch of the shared
+    queue holds its sources' proportions, to within a document of each.
+    """
+    spark = small.sparkSession
+    rates = small.groupBy("queue").agg(F.sum("n_tokens").cast("double").alias("rate"))
+    if weights is not None:
+        given = spark.createDataFrame([(q, float(w)) for q, w in weights.items()], "queue string, weight double")
+        rates = rates.join(given, "queue", "left").select("queue", F.coalesce("weight", F.lit(0.0)).alias("rate"))
+    order = ["due", "queue", "start"]
+    due = F.when(F.col("rate") > 0, F.col("start") / F.col("rate")).otherwise(float("inf"))
+    (small.select("queue", "start", "n_tokens").join(rates, "queue").select("queue", "start", "n_tokens", due.alias("due"))
+     .repartitionByRange(*order).withColumn("range", F.spark_partition_id()).write.parquet(path))
+    held = spark.read.parquet(path)
+    ranges = held.groupBy("range").agg(F.sum("n_tokens").alias("n"))
+    # One row for each range, that is, for each task.
+    first = ranges.select("range", F.coalesce(F.sum("n").over(
+        Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
+    inside = F.sum("n_tokens").over(Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    turns = (held.withColumn("inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(first), "range")
+             .select("queue", "start", (F.col("first") + F.col("inside")).alias("turn")))
+    return turns, ranges.agg(F.sum("n")).first()[0] or 0, rates.agg(F.sum("rate")).first()[0] or 0.0
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -81,6 +81,30 @@ def test_packing_holds_every_token_once(docs, empty, scratch):
     assert packing.pack(empty, path, scratch + "/none").count() == 0
 
 
+@pytest.mark.parametrize("weights", [None, {"s2": 3.0, "s3": 1.0, "s4": 1.0, "s5": 1.0, "s0": 6.0, "s1": 6.0}])
+def test_more_sources_than_queues_keep_their_shares(spark, scratch, monkeypatch, weights):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    sizes = [200, 190, 90, 60, 30, 30]
+    rows = [(s * 1000 + i, f"s{s}", "word " * 99) for s, n in enumerate(sizes) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    pieces = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), scratch + "/ids", weights).collect()
+    held, of_doc, ends = {}, {}, {}
+    for p in pieces:
+        held.setdefault(p["sequence_id"], {}).setdefault(p["source"], []).append(p["length"])
+        of_doc[p["doc_id"]] = of_doc.get(p["doc_id"], 0) + p["length"]
+        ends.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
+        assert p["doc_tokens"] >= p["start"] + p["length"]
+    assert len(of_doc) == len(rows) and set(of_doc.values()) == {pieces[0]["doc_tokens"]}
+    for seats in ends.values():
+        assert sorted(seats)[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(sorted(seats), sorted(seats)[1:]))
+    # Over the first windows every source has given its share, to within two documents.
+    first = range(4)
+    want = [weights[f"s{s}"] for s in range(6)] if weights else sizes
+    for s in range(6):
+        given = sum(sum(held[w].get(f"s{s}", [])) for w in first)
+        assert abs(given - want[s] / sum(want) * len(first) * packing.SEQUENCE) <= 2 * pieces[0]["doc_tokens"]
+
+
 def test_similar_documents_match_brute_force(spark, docs, empty, scratch):
     got = {r["doc_id"]: r["component_id"] for r in similar_sets.similar_documents(docs, scratch + "/a").collect()}
     assert (got[1], got[2], got[3]) == (1, 1, 1) and got[4] == 4 and got[5] == 5 and got[6] == 6
