@@ -196,6 +196,14 @@ def test_repeated_lines_keep_the_first(spark, empty, scratch):
     assert fuzzy_lines.drop_repeated_lines(empty, scratch + "/m").count() == 0
 
 
+def test_edits_are_counted_up_to_a_limit():
+    cases = [("", "", 0), ("abc", "", 3), ("kitten", "sitting", 3), ("flaw", "lawn", 2), ("same", "same", 0), ("über", "uber", 1),
+             ("intention", "execution", 5), ("x" * 500 + "a", "b" + "x" * 500, 2)]
+    for a, b, edits in cases:
+        assert fuzzy_lines.within(a, b, edits) and fuzzy_lines.within(b, a, edits + 1)
+        assert not edits or not fuzzy_lines.within(a, b, edits - 1)
+
+
 def test_rows_that_share_an_id_keep_their_own_lines(spark, scratch):
     line, single = " ".join(words(12, 5)), " ".join(words(12, 6))
     rows = [(1, f"{line}\n{single}"), (2, "x"), (2, f"first line\nsecond line\n{line}"), (2, f"{single} and more words of its own\na\nlast one stays")]
