@@ -102,3 +102,14 @@ def test_users_with_many_edges_both_ways_are_split_on_both_sides(spark):
     assert 300 * parts[0]["right_parts"] + 200 * parts[0]["left_parts"] < 60_000 / 10
     walks = graph.two_hop_walks(e, share)
     assert walks.count() == walks.distinct().count() == 300 * 200 + 1
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """30 users who trust one user, who trusts 30 others: 900 walks, in lists of 7 at most."""
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(graph, "LIST_LENGTH", 7)
+    e = spark.createDataFrame([(i, 100) for i in range(30)] + [(100, 200 + i) for i in range(30)], "src long, dst long")
+    assert {len(r["ends"]) for r in graph.trust_lists(e).where("src = 100").collect()} == {7, 2}
+    pairs = graph.two_hop_pairs(e)
+    assert pairs.rdd.getNumPartitions() >= 90
+    assert {(r["src"], r["dst"]) for r in pairs.collect()} == {(i, 200 + j) for i in range(30) for j in range(30)}
