@@ -113,3 +113,11 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     pairs = graph.two_hop_pairs(e)
     assert pairs.rdd.getNumPartitions() >= 90
     assert {(r["src"], r["dst"]) for r in pairs.collect()} == {(i, 200 + j) for i in range(30) for j in range(30)}
+
+
+def test_components_settle_in_few_rounds(spark):
+    """A star, a long chain and a user who only trusts itself."""
+    star, chain = [(i, 900) for i in range(300)], [(i, i + 1) for i in range(1000, 1600)]
+    e = spark.createDataFrame([*star, *chain, (5000, 5000)], "src long, dst long")
+    got = {r["id"]: r["component"] for r in graph.weak_components(e, max_iter=30).collect()}
+    assert got == {**{i: 0 for i in [*range(300), 900]}, **{i: 1000 for i in range(1000, 1601)}, 5000: 5000}
