@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.graph import store_once, distinct_edges
-from fourfold.operators.skew import split_join
+from fourfold.operators.graph import candidates, distinct_edges, extend_pairs, store_once, store_packed, trust_lists
 
 FOLDS = 5
 
@@ -21,27 +20,25 @@ def recommendation_holdout(edges: DataFrame, k: int = 10, task_share: int | None
     so walks are built for no others.
     """
     fold = F.pmod("src", F.lit(FOLDS)) + F.pmod("dst", F.lit(FOLDS))
-    e = store_once(distinct_edges(edges).where(F.col("src") != F.col("dst"))
+    e = store_packed(distinct_edges(edges).where(F.col("src") != F.col("dst"))
                      .withColumn("hidden", fold.isin(0, FOLDS)))
     hidden, known = e.where("hidden").select("src", "dst"), e.where(~F.col("hidden")).select("src", "dst")
     users = store_once(hidden.groupBy("src").agg(F.count(F.lit(1)).alias("n")))
 
     first = known.join(users, "src", "left_semi").select("src", F.col("dst").alias("mid"))
-    second = known.select(F.col("src").alias("mid"), "dst")
-    paths = (split_join(first, second, "mid", "src", "dst", task_share).where(F.col("src") != F.col("dst"))
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("paths"))
-             .join(known, ["src", "dst"], "left_anti"))
-    trusted = known.groupBy("dst").agg(F.count(F.lit(1)).alias("trusted"))
+    trusted = known.groupBy("dst").agg(F.count(F.lit(1)).cast("int").alias("trusted"))
+    lists = store_packed(trust_lists(known.join(trusted, "dst"), "trusted"))
+    paths = candidates(extend_pairs(first, lists, lists, "trusted", task_share=task_share))
 
     # Every ranking takes the greatest pairs of a score and an id; inverted bits order ids downwards.
     def rank_by(name, score, last):
         return F.struct(F.lit(name).alias("ranking"), score.cast("long").alias("score"), last.alias("last"))
 
     rankings = F.array(rank_by("smallest_id", F.lit(0), F.bitwise_not("dst")),
-                       rank_by("most_paths", F.col("paths"), F.col("dst")),
+                       rank_by("most_paths", F.col("n_paths"), F.col("dst")),
                        rank_by("most_trusted", F.col("trusted"), F.col("dst")))
     best = Window.partitionBy("src", "ranking").orderBy(F.desc("score"), F.desc("last"))
-    kept = (paths.join(trusted, "dst").select("src", "dst", F.explode(rankings).alias("r")).select("src", "dst", "r.*")
+    kept = (paths.select("src", "dst", F.explode(rankings).alias("r")).select("src", "dst", "r.*")
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k))
     hits = (kept.join(hidden.withColumn("hit", F.lit(1)), ["src", "dst"], "left").groupBy("ranking")
             .agg(F.count(F.lit(1)).alias("n_recommended"), F.count("hit").alias("n_hits")))
