@@ -1,9 +1,8 @@
 """Alerts on products that arrive at a lower price than before.
 
-The last price of every product is streaming state, kept in the query's checkpoint.
-The file sink writes each micro-batch's alerts once, also when the batch runs again
-after a failure, so neither restarts nor the way files fall into triggers change the
-alerts.
+Every micro-batch writes one folder, once, also when it runs again after a failure: its
+alerts, and the last record of each product so far, which the next batch reads.  So
+neither restarts nor the way files fall into triggers change the alerts.
 
 Records count in the order ``(landed_at, file_name, line_no)``; the watched folder gives
 its files in landing order.  A record that turns up after later ones of its product, or a
@@ -12,58 +11,52 @@ second time, is passed over: the alerts on the later ones are already out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fourfold.operators import feed
-from fourfold.sources.stored import read_if_stored
-
-ALERT_SCHEMA = ("file_name string, line_no int, sku string, title string, previous_price double, price double, "
-                "landed_at timestamp")
-RECORD = ["landed", "file_name", "line_no", "title", "price"]
-# Times travel as microseconds, so that no time zone touches them on their way.
-DROP_SCHEMA = ("file_name string, line_no int, sku string, title string, previous_price double, price double, "
-               "landed long")
-LAST_SCHEMA = "landed long, file_name string, line_no int, price double"
-
-
-def _drops_of_product(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    *last, price = state.get if state.exists else (None,)
-    drops = []
-    for *place, title, now in sorted({row for part in parts for row in part[RECORD].itertuples(index=False, name=None)},
-                                     key=lambda row: row[:3]):
-        if last and place <= last:
-            continue
-        if price is not None and now < price:
-            drops.append((place[1], place[2], key[0], title, price, now, place[0]))
-        last, price = place, now
-    landed, file_name, line_no = last
-    state.update((int(landed), file_name, int(line_no), float(price)))
-    if drops:
-        yield pd.DataFrame(drops, columns=["file_name", "line_no", "sku", "title", "previous_price", "price", "landed"])
-
-
-def price_drops(lines: DataFrame) -> DataFrame:
-    """The alerts in a stream of landed feed lines: ``(file_name, line_no, sku, title,
-    previous_price, price, landed_at)``."""
-    records = (feed.classify_lines(lines).where(F.col("reason") == "valid")
-               .select("sku", F.unix_micros("landed_at").alias("landed"), "file_name", "line_no", "title", "price"))
-    drops = records.groupBy("sku").applyInPandasWithState(_drops_of_product, DROP_SCHEMA, LAST_SCHEMA, "append",
-                                                          GroupStateTimeout.NoTimeout)
-    return drops.withColumn("landed_at", F.timestamp_micros("landed")).drop("landed")
+from fourfold.sources.commit import write_once
+from fourfold.sources.stored import batch_path, read_batch_before, read_if_stored
+
+ALERT = ["file_name", "line_no", "sku", "title", "previous_price", "price", "landed_at"]
+ROW_SCHEMA = ("file_name string, line_no int, sku string, title string, previous_price double, price double, "
+              "landed_at timestamp, is_last boolean")
+PLACE = ["landed_at", "file_name", "line_no"]
+
+
+def price_drops(records: DataFrame, last: DataFrame) -> DataFrame:
+    """The alerts among new ``records``, and the last record of every product in either table.
+
+    Alerts have a ``previous_price``; last records have ``is_last``.  A row can be both."""
+    columns = ["sku", "title", "price", *PLACE]
+    rows = (records.select(*columns, F.lit(False).alias("known"))
+            .unionAll(last.select(*columns, F.lit(True))))
+    in_order = Window.partitionBy("sku").orderBy(*PLACE, "known")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct(*PLACE)
+    reached = F.max(F.when(F.col("known"), place)).over(whole)
+    before = F.lag("price").over(in_order)
+    return (rows.withColumn("reached", reached)
+            .where(F.col("known") | F.col("reached").isNull() | (place > F.col("reached")))
+            .withColumn("before", before).withColumn("is_last", F.lead("known").over(in_order).isNull())
+            .withColumn("previous_price", F.when(~F.col("known") & (F.col("price") < F.col("before")), F.col("before")))
+            .where(F.col("is_last") | F.col("previous_price").isNotNull())
+            .select(*ALERT, "is_last"))
 
 
 def start_price_alerts(lines: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the alerts of a stream to files under ``state_dir``."""
-    return (price_drops(lines).writeStream.outputMode("append").format("parquet")
-            .option("path", f"{state_dir}/alerts").option("checkpointLocation", f"{state_dir}/checkpoint")
+    path = f"{state_dir}/alerts"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records = feed.classify_lines(batch).where(F.col("reason") == "valid")
+        last = read_batch_before(batch.sparkSession, path, ROW_SCHEMA, batch_id).where("is_last")
+        write_once(price_drops(records, last), batch_path(path, batch_id))
+
+    return (lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_price_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_if_stored(spark, f"{state_dir}/alerts", ALERT_SCHEMA)
+    return read_if_stored(spark, f"{state_dir}/alerts", ROW_SCHEMA).where(F.col("previous_price").isNotNull()).select(*ALERT)

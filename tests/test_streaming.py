@@ -10,7 +10,7 @@ import random
 import pytest
 
 from fourfold.streaming.monitor import FEED_LINE_SCHEMA, FeedMonitor, read_feed_stream
-from fourfold.streaming.price_drops import read_price_alerts, start_price_alerts
+from fourfold.streaming.price_drops import ROW_SCHEMA, price_drops, read_price_alerts, start_price_alerts
 
 T0 = dt.datetime(2020, 11, 1, 12, 0, 0)
 
@@ -146,3 +146,18 @@ def test_a_file_that_lands_again_gives_no_second_alert(spark, scratch):
     spark.read.parquet(f"{watch}/1").write.parquet(f"{watch}/1-again")
     start_price_alerts(read_feed_stream(spark, f"{watch}/*"), state).awaitTermination()
     assert [(r["previous_price"], r["price"]) for r in read_price_alerts(spark, state).collect()] == [(50.0, 40.0)]
+
+
+def test_price_drops_of_a_batch_without_python_for_each_product(spark):
+    t = [T0 + dt.timedelta(hours=h) for h in range(4)]
+    last = spark.createDataFrame([("f1", 1, "a", "t", None, 9.0, t[1], True), ("f1", 2, "b", "t", None, 5.0, t[1], True)], ROW_SCHEMA)
+    # Made-up records: one of "a" is late, and one of "c" comes twice.
+    records = spark.createDataFrame(
+        [("a", "late", 1.0, t[0], "f0", 1), ("a", "new", 8.0, t[2], "f2", 1), ("c", "new", 7.0, t[2], "f2", 2),
+         ("c", "new", 6.0, t[3], "f3", 1), ("c", "new", 6.0, t[3], "f3", 1)],
+        "sku string, title string, price double, landed_at timestamp, file_name string, line_no int")
+    found = price_drops(records, last)
+    rows = found.collect()
+    assert sorted((r["sku"], r["previous_price"], r["price"]) for r in rows if r["previous_price"]) == [("a", 9.0, 8.0), ("c", 7.0, 6.0)]
+    assert sorted((r["sku"], r["price"]) for r in rows if r["is_last"]) == [("a", 8.0), ("b", 5.0), ("c", 6.0)]
+    assert "Pandas" not in found._jdf.queryExecution().toString()
