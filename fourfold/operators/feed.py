@@ -35,7 +35,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     price = f3.try_cast("double")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
     reason = (F.when(F.col("_p.text") == "", F.lit("empty"))
-              .when((F.col("_p.n_fields") != 3) | ~F.col("_p.is_three"), F.lit("field_count"))
+              .when(~F.col("_p.is_three"), F.lit("field_count"))
               .when((f1 == "sku") & (f2 == "title") & (f3 == "price"), F.lit("header"))
               .when(f1 == "", F.lit("no_sku"))
               .when(~is_decimal(f3) | ~finite, F.lit("bad_price"))

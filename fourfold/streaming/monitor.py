@@ -34,6 +34,14 @@ LATE_DELAY_MICROS = 3_600_000_000
 # The file source forgets files older than this; a landed file must count whatever its date.
 MAX_FILE_AGE = "36500d"
 TOTALS_SCHEMA = "band string, n long, landed_at timestamp"
+# What each output reads of the parsed lines; only that is held while a batch is handled.
+READS = {
+    "bands": {"price", "landed_at"},
+    "files": {"price", "landed_at", "file_name"},
+    "hourly": {"price", "landed_at", "crawled_at"},
+    "latest": {"price", "landed_at", "file_name", "line_no", "sku", "title"},
+    "quarantine": {"file_name", "line_no", "line"},
+}
 
 
 def read_feed_stream(spark: SparkSession, watch_dir: str,
@@ -64,7 +72,8 @@ class FeedMonitor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = feed.classify_lines(feed.dedupe_lines(batch)).persist()
+        held = sorted({"reason", "price"}.union(*(READS[name] for name in self.outputs)))
+        lines = feed.classify_lines(feed.dedupe_lines(batch)).select(*held).persist()
         try:
             valid = (lines.where(F.col("reason") == "valid")
                      .withColumn("band", feed.band(F.col("price"), self.threshold)))

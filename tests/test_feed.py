@@ -8,8 +8,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from table_folders import data_dir
+from fourfold.functions.csv_record import parse_three_fields
 from fourfold.operators import feed
 
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
@@ -60,6 +62,10 @@ def test_parse_matches_python_csv_on_feed(spark, scale):
     assert got == expected
 
 
+def test_a_line_is_matched_once(spark):
+    assert str(parse_three_fields(F.col("line"))).count("regexp_") == 1
+
+
 def test_band_threshold(spark):
     df = spark.createDataFrame([("f", 1, "a", 100.0), ("f", 2, "b", 99.999999), ("f", 3, "c", 100.00)],
                                "file_name string, line_no int, sku string, price double")
