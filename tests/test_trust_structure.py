@@ -121,3 +121,19 @@ def test_components_settle_in_few_rounds(spark):
     e = spark.createDataFrame([*star, *chain, (5000, 5000)], "src long, dst long")
     got = {r["id"]: r["component"] for r in graph.weak_components(e, max_iter=30).collect()}
     assert got == {**{i: 0 for i in [*range(300), 900]}, **{i: 1000 for i in range(1000, 1601)}, 5000: 5000}
+
+
+def test_recommendations_from_the_beginnings_of_lists(spark, monkeypatch):
+    # User 1 knows most of whom 2 trusts, so the beginning of that list decides nothing; user 400 knows 2 alone.
+    pairs = [(1, i) for i in range(2, 300)] + [(2, i) for i in range(3, 330)] + [(400, 2), (3, 500), (3, 1), (5, 5)]
+    lengths, extend = [], graph.extend_pairs
+
+    def recorded(first, lists, *args, **kwargs):
+        lengths.append(lists.agg(F.max(F.size("ends"))).first()[0])
+        return extend(first, lists, *args, **kwargs)
+
+    monkeypatch.setattr(graph, "extend_pairs", recorded)
+    got = {r["id"]: r["recommended"] for r in graph.recommend_trust(spark.createDataFrame(pairs, "src long, dst long"), 10).collect()}
+    assert got == {1: list(range(300, 310)), 2: [1, 500], 3: [2, *range(4, 13)], 400: list(range(3, 13))}
+    # All walks move with short lists; whole lists go to users who are still open.
+    assert lengths[0] <= 10 + graph.SPARE
