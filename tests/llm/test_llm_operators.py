@@ -230,6 +230,14 @@ def test_lines_with_changed_words_are_found_among_many(spark, scratch):
     assert {r["doc_id"]: r["first_doc"] for r in found} == {100 + i: i for i in range(40)}
 
 
+def test_lines_with_the_same_frequent_words_do_not_meet(spark):
+    """Four long words stand in every line, each between words of its own."""
+    common = [w * 4 for w in words(4, 1)]
+    lines = [" ".join(w for k in range(4) for w in (*words(20, 100 + i)[5 * k:5 * k + 5], common[k])) + f" end{i}" for i in range(40)]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select(F.explode(fuzzy_lines.bucket_keys(F.col("line"))).alias("bucket"))
+    assert found.count() == found.distinct().count() == 40 * (fuzzy_lines.PHRASES - 1)
+
+
 def test_quality_follows_the_share_of_all_labels(spark):
     docs = spark.range(1400).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
     labels = docs.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"))
